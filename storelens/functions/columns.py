@@ -33,7 +33,7 @@ def nfkc(s: pd.Series) -> pd.Series:
 
 def strip_ws(c: str | Column) -> Column:
     """Trim every kind of white space (``trim`` leaves tabs and NBSP)."""
-    return F.regexp_replace(col_(c), r"^[\s ]+|[\s ]+$", "")
+    return F.regexp_replace(col_(c), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def normalize_text(c: str | Column, unicode_normalize: bool = True) -> Column:
@@ -41,7 +41,7 @@ def normalize_text(c: str | Column, unicode_normalize: bool = True) -> Column:
     v = F.coalesce(col_(c), F.lit(""))
     if unicode_normalize:
         v = nfkc(v)
-    v = F.translate(v, " ‐‑", " --")
+    v = F.translate(v, "\u00a0\u2010\u2011", " --")
     return strip_ws(v)
 
 
@@ -71,7 +71,7 @@ def is_blank(c: str | Column) -> Column:
 def clean_file_name(c: str | Column) -> Column:
     """Safe file name: long dashes to '-', only letters, digits, space and
     '._-' kept; empty becomes 'attachment'."""
-    v = F.translate(F.coalesce(col_(c), F.lit("")), "–—", "--")
+    v = F.translate(F.coalesce(col_(c), F.lit("")), "\u2013\u2014", "--")
     v = F.trim(F.regexp_replace(v, r"[^\p{L}\p{N} ._-]", ""))
     return F.when(v == "", F.lit("attachment")).otherwise(v)
 
@@ -79,12 +79,10 @@ def clean_file_name(c: str | Column) -> Column:
 # --- numbers --------------------------------------------------------------
 
 def parse_number(c: str | Column, dtype: str = "decimal(18,2)") -> Column:
-    """Report cell to number: keep digits, '.' and '-'; empty or unparsable
-    gives NULL.  A plain cast is tried first so '1e-05' survives."""
-    raw = strip_ws(col_(c))
-    plain = raw.try_cast("decimal(38,10)")
-    kept = F.regexp_replace(raw, r"[^0-9.\-]", "").try_cast("decimal(38,10)")
-    return F.coalesce(plain, kept).try_cast(dtype)
+    """Report cell to number: keep only digits, '.' and '-'; empty or
+    unparsable gives NULL (so '(5.00)' reads as 5 and '--' as NULL)."""
+    kept = F.regexp_replace(col_(c), r"[^0-9.\-]", "")
+    return kept.try_cast("decimal(38,10)").try_cast(dtype)
 
 
 def parse_share(c: str | Column, dtype: str = "decimal(18,6)") -> Column:

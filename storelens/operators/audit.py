@@ -89,16 +89,21 @@ def delivery_completeness(catalog: DataFrame, required: Sequence[str]) -> DataFr
         .withColumn("complete", F.size("missing") == 0)
 
 
-def trace_values(stages: dict[str, DataFrame], key: Sequence[str], value: str) -> DataFrame:
-    """One measure side by side across stages, keyed; ``agree`` is true when
-    every stage present carries the same value (NULL equals NULL)."""
+def trace_values(stages: dict[str, DataFrame], key: Sequence[str], anchor: Sequence[str]) -> DataFrame:
+    """One measure side by side across pipeline stages.
+
+    Each stage frame has the key columns and one value column named after
+    the stage.  Rows are the keys present in any ``anchor`` stage; the other
+    stages are attached by left join.  ``<a>_vs_<b>`` flags tell whether two
+    consecutive stages agree (NULL equals NULL)."""
     names = list(stages)
-    out = None
+    keys = None
+    for name in anchor:
+        k = stages[name].select(*key)
+        keys = k if keys is None else keys.unionByName(k)
+    out = keys.distinct()
     for name in names:
-        part = stages[name].select(*key, F.col(value).alias(name))
-        out = part if out is None else out.join(part, list(key), "full")
-    agree = None
+        out = out.join(stages[name].groupBy(*key).agg(F.max(name).alias(name)), list(key), "left")
     for a, b in zip(names, names[1:]):
-        cond = F.col(a).eqNullSafe(F.col(b))
-        agree = cond if agree is None else agree & cond
-    return out.withColumn("agree", agree if agree is not None else F.lit(True))
+        out = out.withColumn(f"{a}_vs_{b}", F.col(a).eqNullSafe(F.col(b)))
+    return out
