@@ -66,16 +66,18 @@ def check_constraints(df: DataFrame, rules_: Sequence[tuple[str, Column]], key:
     return df.select(key, failed.alias("failed")).withColumn("valid", F.size("failed") == 0)
 
 
-REVIEW_RULES: list[tuple[str, Column]] = [
-    ("pc_number_null", F.col("pc_number").isNotNull()),
-    ("report_date_null", F.col("report_date").isNotNull()),
-    ("response_null", F.col("response_datetime").isNotNull()),
-    ("pc_number_length", F.length("pc_number") <= 10),
-    ("channel_length", F.length("order_channel") <= 20),
-    ("accuracy_length", F.length("accuracy") <= 10),
-    ("osat_range", F.col("osat").between(1, 5)),
-    ("ltr_range", F.col("ltr").between(0, 10)),
-]
+def review_rules() -> list[tuple[str, Column]]:
+    """Rules of the stored review table, in reporting order."""
+    return [
+        ("pc_number_null", F.col("pc_number").isNotNull()),
+        ("report_date_null", F.col("report_date").isNotNull()),
+        ("response_null", F.col("response_datetime").isNotNull()),
+        ("pc_number_length", F.length("pc_number") <= 10),
+        ("channel_length", F.length("order_channel") <= 20),
+        ("accuracy_length", F.length("accuracy") <= 10),
+        ("osat_range", F.col("osat").between(1, 5)),
+        ("ltr_range", F.col("ltr").between(0, 10)),
+    ]
 
 
 def delivery_completeness(catalog: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -233,3 +233,50 @@ def matrix_long(parts: dict[str, DataFrame]) -> DataFrame:
         .select("file_id", F.lit("labor_lines").alias("target"), "pc_number", "date",
                 F.col("labor_position").alias("label"), "measure", F.col("value").cast("decimal(18,6)").alias("value"))
     return sales.unionByName(t).unionByName(lab)
+
+
+def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Route every landed file to its layout and flatten it.
+
+    Returns the six fact tables (each with ``file_id``) and one status row
+    per landed file: its report type, target table, rows produced and
+    ``loaded``, or a reject reason (derived copy, legacy .xls without
+    decoded cells, unknown type, no cells, no header row).  A bad file
+    becomes a status row and never stops the others."""
+    tables: dict[str, DataFrame] = {}
+    rejects = []
+    for table in rules.BLOCK_LAYOUTS:
+        rows, rej = blocked_sheet(cells, manifest, stores, table)
+        tables[table] = rows
+        rejects.append(rej)
+    tables["sales_day"] = summary_sheet(cells, manifest, stores)
+    tables["tender_lines"] = tender_sheet(cells, manifest, stores)
+
+    counts = None
+    for table, df in tables.items():
+        c = df.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("target", F.lit(table))
+        counts = c if counts is None else counts.unionByName(c)
+    no_header = rejects[0]
+    for r in rejects[1:]:
+        no_header = no_header.unionByName(r)
+    with_cells = cells.select("file_id").distinct().withColumn("has_cells", F.lit(True))
+
+    from storelens.functions.columns import report_type
+    target = first_match(report_type("file_name"),
+                         [(t, table) for t, table in rules.REPORT_TYPES]
+                         + [(rules.MATRIX_EXPORT, "matrix_export")], "exact")
+    files = manifest.select("file_id", "file_name", report_type("file_name").alias("report_type"),
+                            target.alias("target"))
+    status = (files.join(counts.drop("target"), "file_id", "left")
+              .join(with_cells, "file_id", "left")
+              .join(no_header.select("file_id", F.lit(True).alias("no_header")), "file_id", "left"))
+    reason = (F.when(F.col("file_name").contains("_copy"), "skipped: derived copy")
+              .when(F.col("file_name").endswith(".xls") & F.col("has_cells").isNull(),
+                    "rejected: legacy .xls without decoded cells")
+              .when(F.col("report_type").isNull(), "rejected: unknown report type")
+              .when(F.col("has_cells").isNull(), "rejected: no decoded cells")
+              .when(F.col("no_header"), "rejected: no header row")
+              .when(F.col("target") == "matrix_export", "matrix export")
+              .otherwise("loaded"))
+    return tables, status.select("file_id", "file_name", "report_type", "target",
+                                 F.coalesce("rows", F.lit(0)).alias("rows"), reason.alias("status"))

@@ -96,3 +96,11 @@ def trace_gift_card_values(spark: SparkSession, base_dir: str) -> DataFrame:
         "loaded": sales.select("pc_number", "date", F.col("gift_card_sales").alias("loaded")),
     }
     return trace_values(stages, ["pc_number", "date"], ["raw", "compiled"])
+
+
+def ingest_report_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily job status: every landed report file routed by type, flattened,
+    and either loaded (with its row count) or rejected with a reason."""
+    cells, manifest, stores = _inputs(spark, base_dir)
+    _, status = ops.route_reports(cells, manifest, stores)
+    return status

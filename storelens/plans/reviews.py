@@ -52,7 +52,7 @@ def latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_review_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stored review, the table rules it fails and whether it is valid."""
-    return audit.check_constraints(feed(spark, base_dir, "guest_reviews"), audit.REVIEW_RULES, "review_id")
+    return audit.check_constraints(feed(spark, base_dir, "guest_reviews"), audit.review_rules(), "review_id")
 
 
 def resolve_store_locations(spark: SparkSession, base_dir: str) -> DataFrame:
