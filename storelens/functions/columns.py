@@ -37,7 +37,11 @@ def strip_ws(c: str | Column) -> Column:
 
 
 def normalize_text(c: str | Column, unicode_normalize: bool = True) -> Column:
-    """NULL to '', NFKC, non-breaking spaces and hyphens made plain, stripped."""
+    """NULL to '', NFKC, non-breaking spaces and hyphens made plain, stripped.
+
+    Pure ASCII text is already in NFKC form; callers pass
+    ``unicode_normalize=False`` for it (see ``is_ascii``) so that only other
+    text goes through the Python normaliser."""
     v = F.coalesce(col_(c), F.lit(""))
     if unicode_normalize:
         v = nfkc(v)
@@ -45,6 +49,11 @@ def normalize_text(c: str | Column, unicode_normalize: bool = True) -> Column:
     return strip_ws(v)
 
 
+def is_ascii(c: str | Column) -> Column:
+    """True for NULL or text made only of ASCII characters."""
+    return F.coalesce(col_(c), F.lit("")).rlike(r"^[\x00-\x7F]*$")
+
+
 def location_key(c: str | Column, unicode_normalize: bool = True) -> Column:
     """Matching key of a store location: normalized, lower-case, no '.' or ',',
     white space collapsed."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions import rules
 from storelens.functions.columns import first_positive, leading_digits_long, percent_change
 from storelens.operators.calendar import max_of
 from storelens.operators.periods import per_period
@@ -97,3 +98,59 @@ def drive_thru_scorecard(keyed: DataFrame) -> DataFrame:
         percent_change(cars, prev_cars).alias("cars_change"),
         "service", "prev_service", percent_change("service", "prev_service").alias("service_change"),
         "lane_total", "prev_lane_total", percent_change("lane_total", "prev_lane_total").alias("lane_total_change"))
+
+
+PREFERRED_SHEET = "Paginated Summary Multi Store R"
+FLAT_MEASURES = [c for _, c in rules.DRIVE_THRU_HEADERS]
+
+
+def drive_thru_sheets(cells: DataFrame) -> DataFrame:
+    """Drive-thru timer workbooks (long cell form) to flat timer rows.
+
+    Per file: the preferred summary sheet, else the first sheet; the business
+    day is the first 'Day: MM/DD/YYYY' in column-major order; the header row
+    is the first row holding 'Time Measure', and the ten timing columns are
+    found by their exact header text.  Store names are filled down the
+    store column (rows above the first store are dropped); rows without a
+    time measure are skipped; menu_all and greet_all take the first
+    positive of board and lane 1."""
+    from storelens.functions.columns import parse_number, strip_ws
+    from storelens.operators.grid import distinct_cells, fill_down, locate_header
+
+    c = distinct_cells(cells)
+    sheets = c.groupBy("file_id").agg(F.min(F.struct((F.col("sheet") != PREFERRED_SHEET).alias("other"),
+                                                     F.col("sheet_idx"))).alias("s"))
+    c = c.join(sheets.select("file_id", F.col("s.sheet_idx").alias("sheet_idx")), ["file_id", "sheet_idx"])
+    day_text = F.regexp_extract("value", r"Day:\s*(\d{1,2}/\d{1,2}/\d{4})", 1)
+    days = (c.filter(day_text != "")
+            .groupBy("file_id").agg(F.min_by(day_text, F.struct("col", "row")).alias("d"))
+            .select("file_id", F.try_to_date("d", "M/d/yyyy").alias("day")))
+    header = locate_header(c, strip_ws("value") == "Time Measure", None)
+    hc = c.join(header, ["file_id", "sheet_idx"])
+    names = [("Store", "store"), ("Time Measure", "time_measure")] + rules.DRIVE_THRU_HEADERS
+    name_expr = None
+    for text, field in names:
+        cond = strip_ws("value") == text
+        name_expr = F.when(cond, F.lit(field)) if name_expr is None else name_expr.when(cond, F.lit(field))
+    fields = (hc.filter(F.col("row") == F.col("header_row"))
+              .select("file_id", "sheet_idx", "col", name_expr.alias("field"))
+              .filter(F.col("field").isNotNull()))
+    body = hc.filter(F.col("row") > F.col("header_row")).select("file_id", "sheet_idx", "sheet", "row", "col", "value")
+    store_col = fields.filter(F.col("field") == "store").select("file_id", "sheet_idx", F.col("col").alias("sc"))
+    store_cells = (body.join(store_col, ["file_id", "sheet_idx"]).filter(F.col("col") == F.col("sc")).drop("sc"))
+    # Every data row needs a store cell to carry the name into, present or not.
+    rows = body.select("file_id", "sheet_idx", "sheet", "row").distinct()
+    rows = rows.join(store_col, ["file_id", "sheet_idx"]).withColumn("col", F.col("sc")).drop("sc")
+    rows = rows.join(store_cells.select("file_id", "sheet_idx", "row", "value"), ["file_id", "sheet_idx", "row"], "left")
+    stores = fill_down(rows.withColumn("col", F.lit(0)), 0).select("file_id", "sheet_idx", "row",
+                                                                   F.col("value").alias("store"))
+    vals = body.join(fields, ["file_id", "sheet_idx", "col"])
+    wide = vals.groupBy("file_id", "sheet_idx", "row").agg(
+        F.max(F.when(F.col("field") == "time_measure", F.col("value"))).alias("time_measure"),
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in FLAT_MEASURES])
+    out = (wide.join(stores, ["file_id", "sheet_idx", "row"])
+           .filter(F.col("store").isNotNull() & (strip_ws("time_measure") != ""))
+           .join(days, "file_id", "left"))
+    out = out.select("file_id", "day", "store", strip_ws("time_measure").alias("time_measure"),
+                     *[parse_number(F.col(f), "double").alias(f) for f in FLAT_MEASURES])
+    return derive_first_positive(out)

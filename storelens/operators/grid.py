@@ -75,13 +75,32 @@ def fill_right(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", F.last(v, ignorenulls=True).over(w))
 
 
-def fill_down(cells: DataFrame, col: int) -> DataFrame:
-    """Carry the last non-blank text of column ``col`` down its rows; rows
-    before the first such value stay NULL."""
-    w = Window.partitionBy("file_id", "sheet_idx").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    target = cells.filter(F.col("col") == col)
+def fill_down(cells: DataFrame, col: int, chunk_rows: int = 4096) -> DataFrame:
+    """Carry the last non-blank value of column ``col`` down its rows; rows
+    before the first such value stay NULL.
+
+    A segmented scan, so one very long sheet does not land in one task: rows
+    are cut into chunks of ``chunk_rows``; each chunk fills itself, and the
+    value carried into a chunk comes from a small per-file table holding the
+    last value of every earlier chunk."""
+    target = cells.filter(F.col("col") == col).withColumn("__chunk", F.floor(F.col("row") / chunk_rows))
     v = F.when(~is_blank("value"), F.col("value"))
-    return target.withColumn("value", F.last(v, ignorenulls=True).over(w))
+    in_chunk = Window.partitionBy("file_id", "sheet_idx", "__chunk").orderBy("row") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    filled = target.withColumn("__own", F.last(v, ignorenulls=True).over(in_chunk))
+    last_of_chunk = (target.filter(~is_blank("value"))
+                     .groupBy("file_id", "sheet_idx", "__chunk")
+                     .agg(F.max_by("value", "row").alias("__last")))
+    # The value carried into a chunk is the last value of the nearest earlier
+    # chunk that has one; chunks without a value of their own are included.
+    chunks = filled.select("file_id", "sheet_idx", "__chunk").distinct().join(
+        last_of_chunk, ["file_id", "sheet_idx", "__chunk"], "left")
+    before = Window.partitionBy("file_id", "sheet_idx").orderBy("__chunk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    keyed = chunks.withColumn("__in", F.last("__last", ignorenulls=True).over(before))
+    out = filled.join(keyed.select("file_id", "sheet_idx", "__chunk", "__in"),
+                      ["file_id", "sheet_idx", "__chunk"], "left")
+    return out.withColumn("value", F.coalesce("__own", "__in")).drop("__chunk", "__own", "__in")
 
 
 def store_columns(cells: DataFrame, stores: DataFrame, row: Column | int, min_col: int = 0) -> DataFrame:

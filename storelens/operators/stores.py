@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import location_key
+from storelens.functions.columns import is_ascii, location_key
 
-# Above this many stores the dimension is not broadcast; Spark then plans the
-# containment match as a shuffled join instead.
-BROADCAST_STORES_MAX = 100_000
+
+def keyed_text(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add the location key of ``col``.  ASCII rows take the native path;
+    only the others are sent through the Unicode normaliser, so the Python
+    step sees just the rows that need it."""
+    plain = df.filter(is_ascii(col)).withColumn(out, location_key(col, unicode_normalize=False))
+    other = df.filter(~is_ascii(col)).withColumn(out, location_key(col, unicode_normalize=True))
+    return plain.unionByName(other)
 
 
 def _dimension(stores: DataFrame) -> DataFrame:
-    dim = stores.select("pc_number", "ordinal", location_key("location").alias("loc_key"))
+    dim = keyed_text(stores.select("pc_number", "ordinal", "location"), "location", "loc_key").drop("location")
     dim = dim.withColumn("tail_key", F.trim(F.regexp_extract("loc_key", r"^\d{6}\s*-\s*(.+)$", 1)))
     return dim
 
 
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_STORES_MAX else df
-
-
 def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "location") -> DataFrame:
     """One row per distinct location text with the resolved ``pc_number``.
 
@@ -34,11 +35,11 @@ def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "locat
     else with a store's address part (after '<pc> - '); else the lowest
     ordinal store whose normalized location contains the text or is
     contained in it.  Blank text stays unresolved."""
-    dim = _dimension(stores)
-    n = stores.count()
-    dim_b = _maybe_broadcast(dim, n)
+    # No broadcast hint: the join strategy is left to Spark's size estimate
+    # and adaptive execution, which measure the dimension before choosing.
+    dim_b = _dimension(stores)
     distinct = locations.select(F.col(col).alias("text")).distinct()
-    keyed = distinct.withColumn("k", location_key("text")).withColumn(
+    keyed = keyed_text(distinct, "text", "k").withColumn(
         "k_tail", F.trim(F.regexp_extract("k", r"^\d{6}\s*-\s*(.+)$", 1)))
     keyed = keyed.filter(F.col("k") != "")
     exact = keyed.join(dim_b, keyed.k == dim_b.loc_key).groupBy("text").agg(

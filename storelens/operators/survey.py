@@ -65,11 +65,13 @@ def _html_reviews(mail: DataFrame) -> DataFrame:
     row = r'(?s)<tr[^>]*class="row-data"[^>]*>(.*?)</tr>(\s*<tr[^>]*class="comments-row"[^>]*>(.*?)</tr>)?'
     rows = F.regexp_extract_all("body", F.lit(row), 1)
     notes = F.regexp_extract_all("body", F.lit(row), 3)
-    exploded = mail.select("message_id", "received_at", "report_date",
-                           F.posexplode(F.arrays_zip(rows.alias("r"), notes.alias("c"))).alias("review_pos", "z"))
-    cells = F.transform(F.regexp_extract_all(F.col("z.r"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1), _html_text)
-    t = exploded.select("message_id", "review_pos", "received_at", "report_date", cells.alias("cells"),
-                        _html_text(F.col("z.c")).alias("comment"))
+    # Cells are split inside the generator, so later steps read a plain
+    # array column instead of re-running the extraction at every use.
+    recs = F.transform(F.arrays_zip(rows.alias("r"), notes.alias("c")), lambda z: F.struct(
+        F.transform(F.regexp_extract_all(z["r"], F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1), _html_text).alias("cells"),
+        _html_text(z["c"]).alias("comment")))
+    t = mail.select("message_id", "received_at", "report_date", F.posexplode(recs).alias("review_pos", "z"))
+    t = t.select("message_id", "review_pos", "received_at", "report_date", "z.cells", "z.comment")
     t = t.filter((F.size("cells") >= 8) & F.get("cells", 0).rlike(STORE_LINE))
     channel = F.when(F.get("cells", 1) == "", "In-store").otherwise("Other")
     return t.select(
@@ -81,14 +83,22 @@ def _html_reviews(mail: DataFrame) -> DataFrame:
         F.get("cells", 6).alias("accuracy"), F.nullif("comment", F.lit("")).alias("comment"))
 
 
+def _first_store_line(lines: Column) -> Column:
+    """Index of the first store line of a record (a store line inside a
+    comment comes later and does not start a record)."""
+    return F.array_min(F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(STORE_LINE), i)),
+                                lambda i: i.isNotNull()))
+
+
 def _text_reviews(mail: DataFrame) -> DataFrame:
     chunks = F.split("body", rf"\n[ \t]*{TERMINATOR}[ \t]*(?=\n|$)")
-    t = mail.select("message_id", "received_at", "report_date", F.posexplode(chunks).alias("review_pos", "chunk"))
-    lines = F.transform(F.split("chunk", "\n"), strip_ws)
-    t = t.select("message_id", "review_pos", "received_at", "report_date", lines.alias("lines"))
-    first = F.array_min(F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(STORE_LINE), i)),
-                                 lambda i: i.isNotNull()))
-    t = t.withColumn("s", first).filter(F.col("s").isNotNull())
+    # Each record's lines and the position of its store line are computed
+    # inside the generator, once per record.
+    recs = F.transform(F.transform(chunks, lambda ch: F.transform(F.split(ch, "\n"), strip_ws)),
+                       lambda ls: F.struct(ls.alias("lines"), _first_store_line(ls).alias("s")))
+    t = mail.select("message_id", "received_at", "report_date", F.posexplode(recs).alias("review_pos", "z"))
+    t = t.select("message_id", "review_pos", "received_at", "report_date", "z.lines", "z.s")
+    t = t.filter(F.col("s").isNotNull())
 
     def ln(k: int) -> Column:
         return F.get("lines", F.col("s") + F.col("shift") + k)
@@ -142,17 +152,18 @@ def parse_survey_mail(mail: DataFrame) -> DataFrame:
 
 def attach_store(parsed: DataFrame, stores: DataFrame) -> DataFrame:
     """``pc_number`` from the location: its leading store number when the
-    dimension knows it, else the store the location text resolves to."""
+    dimension knows it, else the store the location text resolves to.
+    Only the locations without a known leading number go through the
+    resolver, and it sees each distinct spelling once."""
     from storelens.operators.stores import resolve_locations
 
-    known = stores.select(F.col("pc_number").alias("lead_pc"))
-    resolved = resolve_locations(parsed.select("restaurant_address"), stores, "restaurant_address") \
-        .withColumnRenamed("pc_number", "resolved_pc")
-    out = (parsed.withColumn("lead_pc", leading_pc("restaurant_address"))
-           .join(known.withColumn("known", F.lit(True)), "lead_pc", "left")
-           .join(resolved, "restaurant_address", "left"))
-    return out.withColumn("pc_number", F.coalesce(F.when(F.col("known"), F.col("lead_pc")), F.col("resolved_pc"))) \
-        .drop("lead_pc", "known", "resolved_pc")
+    known = stores.select(F.col("pc_number").alias("lead_pc")).distinct()
+    with_lead = parsed.withColumn("lead_pc", leading_pc("restaurant_address"))
+    hit = with_lead.join(known, "lead_pc", "left_semi").withColumn("pc_number", F.col("lead_pc"))
+    miss = with_lead.join(known, "lead_pc", "left_anti")
+    resolved = resolve_locations(miss.select("restaurant_address"), stores, "restaurant_address")
+    miss = miss.join(resolved, "restaurant_address", "left")
+    return hit.unionByName(miss.select(*hit.columns)).drop("lead_pc")
 
 
 def survey_reviews(mail: DataFrame, stores: DataFrame) -> DataFrame:
