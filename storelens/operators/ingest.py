@@ -171,8 +171,8 @@ def matrix_export(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
                   keep_negative_tenders: bool = False) -> dict[str, DataFrame]:
     """Date x store matrix exports to sales, tender and labor rows.
 
-    Sales labels are exact; absent metrics are 0, and 'Cash In' and 'Cash Due'
-    share cash_in, the lower row winning.  Tender rows come from the ledger
+    Sales labels are exact; absent metrics and blank cells are 0, and 'Cash
+    In' and 'Cash Due' share cash_in, the lower row winning.  Tender rows come from the ledger
     code in the label and keep amounts > 0 (or != 0).  Labor rows come from
     '<position> Total Hours' / 'Total Value' rows with values > 0."""
     files = (manifest.filter(F.col("file_name").startswith(rules.MATRIX_EXPORT_PREFIX))
@@ -186,11 +186,15 @@ def matrix_export(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
         .select("file_id", "sheet_idx", "row", "col", "date", "pc_number", "label",
                 parse_currency("value", "decimal(18,2)").alias("amount"))
 
+    # The lowest row labelled with a metric sets it, even where its cell is
+    # blank or absent (then 0): pick that row first, then gather its cells.
     metric = first_match(F.col("label"), rules.matrix_sales_labels(brand), "exact")
-    sv = vals.withColumn("metric", metric).filter(F.col("metric").isNotNull())
+    last_rows = (labels.withColumn("metric", metric).filter(F.col("metric").isNotNull())
+                 .groupBy("file_id", "sheet_idx", "metric").agg(F.max("row").alias("row")))
+    sv = vals.join(last_rows, ["file_id", "sheet_idx", "row"])
     names = list(dict.fromkeys(m for _, m in rules.matrix_sales_labels(brand)))
     picked = sv.groupBy("file_id", "pc_number", "date").agg(
-        *[F.max_by("amount", F.when(F.col("metric") == m, F.col("row"))).alias(m) for m in names])
+        *[F.max(F.when(F.col("metric") == m, F.col("amount"))).alias(m) for m in names])
     cols = columns.select("file_id", "pc_number", "date").distinct()
     sales = cols.join(picked, ["file_id", "pc_number", "date"], "left").select(
         "file_id", "pc_number", "date",

@@ -28,12 +28,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a feed folder as a file stream of Parquet deliveries.
 
-    ``base_dir`` may hold other tables too: only files named like the feed are
-    picked up.  A file is read once across restarts when the query keeps a
+    ``base_dir`` may hold other tables too: only files and folders named like
+    the feed are picked up.  A file is read once across restarts when the query keeps a
     checkpoint.
     """
-    reader = (spark.readStream.schema(struct_of(FEEDS[name]))
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(struct_of(FEEDS[name]))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    # A glob over the base folder matches single-file deliveries and
+    # deliveries written as folders of part files alike.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
