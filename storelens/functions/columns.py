@@ -62,6 +62,24 @@ def location_key(c: str | Column, unicode_normalize: bool = True) -> Column:
     return F.trim(F.regexp_replace(v, r"\s+", " "))
 
 
+def name_key(c: str | Column) -> Column:
+    """Matching key of a store name: lower case with everything but letters
+    and digits removed, so 'Harlow Creek', 'HARLOW CREEK', 'HarlowCreek' and
+    a space-padded copy share one key."""
+    return F.regexp_replace(F.lower(col_(c)), r"[^\p{L}\p{N}]", "")
+
+
+def matches_any(c: str | Column, patterns: Iterable[str], negate: bool = False) -> Column:
+    """Case-insensitive search of a label by SQL LIKE patterns ('%' any
+    text); with ``negate`` the labels matching none.  NULL labels match
+    nothing, also when negated."""
+    v = col_(c)
+    hit = F.lit(False)
+    for p in patterns:
+        hit = hit | v.ilike(p)
+    return F.when(v.isNotNull(), ~hit if negate else hit).otherwise(F.lit(False))
+
+
 def leading_pc(c: str | Column, digits: int = 6) -> Column:
     """Store number written at the start of a label (``'100001 - 1 Oak St'``)."""
     return F.nullif(F.regexp_extract(strip_ws(col_(c)), rf"^(\d{{{digits}}})", 1), F.lit(""))

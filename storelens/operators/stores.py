@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import is_ascii, location_key
+from storelens.functions.columns import is_ascii, location_key, name_key
 
 
 def keyed_text(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -62,3 +62,64 @@ def lookup_store(df: DataFrame, stores: DataFrame) -> DataFrame:
     """Attach the store name by PC number (left join; the dimension is small
     and Spark broadcasts it when its measured size allows)."""
     return df.join(stores.select("pc_number", F.col("store").alias("store_name")), "pc_number", "left")
+
+
+def _name_map(stores: DataFrame) -> DataFrame:
+    """Name key -> canonical store name and number (lowest ordinal wins)."""
+    named = stores.filter(F.col("store").isNotNull()).select(
+        name_key("store").alias("__key"), F.struct("ordinal", "store", "pc_number").alias("s"))
+    return (named.filter(F.col("__key") != "").groupBy("__key").agg(F.min("s").alias("s"))
+            .select("__key", F.col("s.store").alias("__name_store"), F.col("s.pc_number").alias("__name_pc")))
+
+
+def _pc_map(stores: DataFrame) -> DataFrame:
+    """Store number -> canonical store name (lowest ordinal wins)."""
+    return (stores.filter(F.col("pc_number").isNotNull())
+            .groupBy(F.col("pc_number").alias("__pc"))
+            .agg(F.min_by("store", "ordinal").alias("__pc_store")))
+
+
+def canonical_store(df: DataFrame, stores: DataFrame, col: str = "store") -> DataFrame:
+    """Add ``canonical_store`` and ``matched_by``: the dimension's name whose
+    name key equals the label's, else the name of the row's ``pc_number``.
+
+    Both lookups are equi-joins against the store dimension, whose size is
+    the number of stores; Spark measures it and broadcasts it when small."""
+    keyed = df.withColumn("__key", name_key(col))
+    out = (keyed.join(_name_map(stores), "__key", "left")
+           .join(_pc_map(stores), F.col("pc_number") == F.col("__pc"), "left"))
+    matched = (F.when(F.col("__name_store").isNotNull(), F.lit("name"))
+               .when(F.col("__pc_store").isNotNull(), F.lit("pc_number")))
+    return (out.withColumn("canonical_store", F.coalesce("__name_store", "__pc_store"))
+            .withColumn("matched_by", matched)
+            .withColumn("pc_conflict", F.col("__name_pc").isNotNull() & (F.col("__name_pc") != F.col("pc_number")))
+            .drop("__key", "__name_store", "__name_pc", "__pc", "__pc_store"))
+
+
+def rename_stores(df: DataFrame, stores: DataFrame, col: str = "store") -> DataFrame:
+    """Rewrite alias spellings of store names to the dimension's name;
+    labels that resolve to no store are kept as they are."""
+    out = canonical_store(df, stores, col)
+    return out.withColumn(col, F.coalesce("canonical_store", F.col(col))).select(*df.columns)
+
+
+def store_name_aliases(facts: dict[str, DataFrame], stores: DataFrame, col: str = "store") -> DataFrame:
+    """Per fact table, store label as written and the name it resolves to
+    (a label that only resolves by store number can point to several): how
+    it was matched, its rows, the rows a rename rewrites and the rows whose
+    store number disagrees with the store the name points to.
+
+    Every table is first reduced to its (label, store number) counts with a
+    map-side-combined aggregation, so only the distinct spellings reach the
+    dimension joins."""
+    parts = None
+    for name, df in facts.items():
+        counts = (df.groupBy(col, "pc_number").agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("table_name", F.lit(name)))
+        parts = counts if parts is None else parts.unionByName(counts)
+    resolved = canonical_store(parts, stores, col)
+    renamed = F.col("canonical_store").isNotNull() & ~F.col(col).eqNullSafe(F.col("canonical_store"))
+    return resolved.groupBy("table_name", col, "canonical_store", "matched_by").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(renamed, F.col("rows")).otherwise(0)).alias("rows_renamed"),
+        F.sum(F.when(F.col("pc_conflict"), F.col("rows")).otherwise(0)).alias("pc_conflicts"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import audit, load as ops
+from storelens.operators.stores import store_name_aliases as alias_audit
 from storelens.operators.calendar import bounds, max_of
 from storelens.operators.dedup import keep_first, keep_latest
 from storelens.operators.write import apply_to_table
@@ -114,6 +115,18 @@ def missing_stores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- writers ---------------------------------------------------------------
 
+STORE_LABEL_TABLES = ["sales_day", "tender_lines", "labor_lines", "daypart_sales", "subcategory_sales",
+                      "order_type_sales"]
+
+
+def store_name_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-name spellings in the six point-of-sale tables, each with the
+    store master's name it is rewritten to, the rows it covers and the rows
+    whose store number disagrees with the named store."""
+    facts = {t: feed(spark, base_dir, t, ["store", "pc_number"]) for t in STORE_LABEL_TABLES}
+    return alias_audit(facts, feed(spark, base_dir, "store_master", ["pc_number", "store", "ordinal"]))
+
+
 def run_load_sales(spark: SparkSession, base_dir: str, table_path: str) -> dict:
     """Insert the sales feed into the keyed table at ``table_path``
     (first arrival wins) and report files, rows inserted and skipped."""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storelens.functions.display import format_report
 from storelens.operators import tenders as ops
+from storelens.operators.stores import lookup_store
 from storelens.plans.feeds import feed, loaded
 
 REPORT_SALES = ["dd_adjusted_no_markup", "pa_sales_tax", "gift_card_sales", "cash_in", "paid_out"]
@@ -19,6 +22,20 @@ def tender_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.tender_sales_report(sales, tenders)
 
 
+def tender_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accounting report laid out as the sheet handed to accounting:
+    store name first, the date as MM/dd/yy, amounts as numbers, ordered by
+    store name, then date.  Write it with ``export_report(..., 'csv')``."""
+    report = tender_sales_report(spark, base_dir)
+    stores = (feed(spark, base_dir, "store_master", ["pc_number", "store", "ordinal"])
+              .groupBy("pc_number").agg(F.min_by("store", "ordinal").alias("store")))
+    named = lookup_store(report, stores)
+    amounts = [c for c in report.columns if c not in ("pc_number", "date", "weekday")]
+    ordered = named.orderBy(F.col("store_name").asc_nulls_last(), "pc_number", "date")
+    out = ordered.select(F.col("store_name").alias("store"), "pc_number", "date", "weekday", *amounts)
+    return format_report(out, {"date": "date"})
+
+
 def tender_sales_report_summed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report variant summing alias tender labels, missing amounts as zero."""
     sales = loaded(spark, base_dir, "sales_day", REPORT_SALES)
