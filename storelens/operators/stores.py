@@ -7,10 +7,12 @@ grows with the number of spellings, not with the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import is_ascii, location_key, name_key
+from storelens.operators.calendar import bounds
+from storelens.session import materialize
 
 
 def keyed_text(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -28,6 +30,42 @@ def _dimension(stores: DataFrame) -> DataFrame:
     return dim
 
 
+def _substrings(c: Column, lo: Column, hi: Column) -> Column:
+    """Distinct substrings of ``c`` whose length is in [lo, hi]."""
+    n = F.length(c)
+
+    def at(i: Column) -> Column:
+        top = F.least(hi, n - i + 1)
+        return F.when(lo <= top, F.transform(F.sequence(lo, top), lambda ln: F.substring(c, i, ln)))
+
+    starts = F.when(n >= 1, F.sequence(F.lit(1), n))
+    return F.array_distinct(F.flatten(F.filter(F.transform(starts, at), lambda a: a.isNotNull())))
+
+
+def _containment(texts: DataFrame, dim: DataFrame) -> DataFrame:
+    """(text, pc_number, ordinal) for every store whose location key contains
+    the text's key or is contained in it, as two equi-joins.
+
+    The text inside a store key: the key is one of that store key's
+    substrings, which are bounded by the dimension.  A store key inside the
+    text: it equals one of the text's substrings of a store-key length; only
+    lengths between the shortest and longest store key are generated, so the
+    work per text is linear in its length.  No pair of text and store is
+    ever formed except on an equal key."""
+    stores = dim.filter(F.col("loc_key") != "")
+    one = F.lit(1)
+    store_subs = stores.select("pc_number", "ordinal",
+                               F.explode(_substrings(F.col("loc_key"), one, F.length("loc_key"))).alias("sub"))
+    inside_store = texts.join(store_subs, texts.k == store_subs.sub).select("text", "pc_number", "ordinal")
+    lo, hi = bounds(stores.select(F.length("loc_key").alias("n")), "n")
+    # The bounds are bound to columns first: a subquery may not sit inside
+    # the lambdas that generate the substrings.
+    ranged = texts.select("text", "k", lo.alias("__lo"), hi.alias("__hi"))
+    text_subs = ranged.select("text", F.explode(_substrings(F.col("k"), F.col("__lo"), F.col("__hi"))).alias("sub"))
+    inside_text = text_subs.join(stores, text_subs.sub == stores.loc_key).select("text", "pc_number", "ordinal")
+    return inside_store.unionByName(inside_text)
+
+
 def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "location") -> DataFrame:
     """One row per distinct location text with the resolved ``pc_number``.
 
@@ -37,11 +75,13 @@ def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "locat
     contained in it.  Blank text stays unresolved."""
     # No broadcast hint: the join strategy is left to Spark's size estimate
     # and adaptive execution, which measure the dimension before choosing.
-    dim_b = _dimension(stores)
-    distinct = locations.select(F.col(col).alias("text")).distinct()
-    keyed = keyed_text(distinct, "text", "k").withColumn(
-        "k_tail", F.trim(F.regexp_extract("k", r"^\d{6}\s*-\s*(.+)$", 1)))
-    keyed = keyed.filter(F.col("k") != "")
+    dim_b = materialize(_dimension(stores))
+    # The distinct spellings and their keys are computed once and
+    # checkpointed: every match step below reads them, and without the cut
+    # each step would re-scan the source and re-run the normaliser.
+    texts = materialize(keyed_text(locations.select(F.col(col).alias("text")).distinct(), "text", "k").withColumn(
+        "k_tail", F.trim(F.regexp_extract("k", r"^\d{6}\s*-\s*(.+)$", 1))))
+    keyed = texts.filter(F.col("k") != "")
     exact = keyed.join(dim_b, keyed.k == dim_b.loc_key).groupBy("text").agg(
         F.min_by("pc_number", "ordinal").alias("exact_pc"))
     # Two equi-joins rather than one OR condition, so both stay hash joins.
@@ -50,10 +90,10 @@ def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "locat
                .select("text", "pc_number", "ordinal"))
     tail = by_text.unionByName(by_tail).groupBy("text").agg(F.min_by("pc_number", "ordinal").alias("tail_pc"))
     misses = keyed.join(exact, "text", "left_anti").join(tail, "text", "left_anti")
-    inside = (F.instr(dim_b.loc_key, misses.k) > 0) | (F.instr(misses.k, dim_b.loc_key) > 0)
-    contains = misses.join(dim_b, inside).groupBy("text").agg(
+    contains = _containment(misses, dim_b).groupBy("text").agg(
         F.min_by("pc_number", "ordinal").alias("contains_pc"))
-    return (distinct.join(exact, "text", "left").join(tail, "text", "left").join(contains, "text", "left")
+    return (texts.select("text").join(exact, "text", "left").join(tail, "text", "left")
+            .join(contains, "text", "left")
             .select(F.col("text").alias(col),
                     F.coalesce("exact_pc", "tail_pc", "contains_pc").alias("pc_number")))
 

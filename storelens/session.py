@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the session's shared checkpoint folder.
+
+    For small intermediates that a plan reads several times (the distinct
+    spellings of a text column, say): every later use reads the checkpoint
+    instead of re-scanning and re-deriving it, and a lost executor does not
+    send the job back to the source scan."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

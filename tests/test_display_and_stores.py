@@ -73,3 +73,17 @@ def test_store_name_aliases_counts(spark):
                     ("sales_day", "Unknown", "Mt Joy", "pc_number", 1, 1, 0),
                     ("tender_lines", "Mt Joy", "Mt Joy", "name", 1, 0, 0)]
     assert out.filter(F.col("rows") <= 0).count() == 0
+
+
+def test_containment_equals_brute_force(spark):
+    from storelens.operators.stores import _containment
+
+    # Made-up location keys: short, long, equal, overlapping and unrelated.
+    store_keys = ["100001 - 1 oak st", "oak", "1 oak st", "x", "200 main st", "main"]
+    texts = ["oak", "1 oak st apt 2", "100001 - 1 oak st", "main st", "zzz", "x", "a", "st"]
+    dim = frame(spark, [(f"p{i}", i, k) for i, k in enumerate(store_keys)], "pc_number string, ordinal int, loc_key string")
+    t = frame(spark, [(f"t{i}", k) for i, k in enumerate(texts)], "text string, k string")
+    got = {(r.text, r.pc_number) for r in _containment(t, dim).collect()}
+    expected = {(f"t{i}", f"p{j}") for i, k in enumerate(texts) for j, s in enumerate(store_keys)
+                if k in s or s in k}
+    assert got == expected
