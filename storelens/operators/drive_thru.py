@@ -16,6 +16,7 @@ from storelens.functions import rules
 from storelens.functions.columns import first_positive, leading_digits_long, percent_change
 from storelens.operators.calendar import max_of
 from storelens.operators.periods import per_period
+from storelens.session import materialize
 
 MEASURES = ["total_cars", "menu_all", "greet_all", "service", "lane_queue", "lane_total"]
 TIMES = ["menu_all", "greet_all", "service", "lane_queue", "lane_total"]
@@ -120,7 +121,9 @@ def drive_thru_sheets(cells: DataFrame) -> DataFrame:
     c = distinct_cells(cells)
     sheets = c.groupBy("file_id").agg(F.min(F.struct((F.col("sheet") != PREFERRED_SHEET).alias("other"),
                                                      F.col("sheet_idx"))).alias("s"))
-    c = c.join(sheets.select("file_id", F.col("s.sheet_idx").alias("sheet_idx")), ["file_id", "sheet_idx"])
+    # The chosen sheet's cells feed the day, header, store and value steps;
+    # they are computed once and checkpointed.
+    c = materialize(c.join(sheets.select("file_id", F.col("s.sheet_idx").alias("sheet_idx")), ["file_id", "sheet_idx"]))
     day_text = F.regexp_extract("value", r"Day:\s*(\d{1,2}/\d{1,2}/\d{4})", 1)
     days = (c.filter(day_text != "")
             .groupBy("file_id").agg(F.min_by(day_text, F.struct("col", "row")).alias("d"))

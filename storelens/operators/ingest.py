@@ -14,7 +14,8 @@ file, row and column: a store block is expanded to its column numbers and
 equi-joined to the cells, and the measures of a row are gathered with one
 conditional aggregation per (file, store, row).  Files are processed in
 parallel; a file without a header becomes a reject row instead of failing
-the job.
+the job.  Every layout reads its de-duplicated cells several times (header,
+stores, labels, values), so they are computed once and checkpointed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from storelens.functions.columns import (first_match, is_blank, is_total_label,
                                          parse_currency, parse_day, parse_number, parse_plain_number,
                                          strip_ws, tender_sheet_label)
 from storelens.operators.grid import distinct_cells, locate_header, sheet_cells
+from storelens.session import materialize
 
 TYPE_OF_TABLE = {table: t for t, table in rules.REPORT_TYPES}
 
@@ -65,7 +67,7 @@ def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, tabl
     layout = rules.BLOCK_LAYOUTS[table]
     measures = layout["measures"]
     files = files_of_type(manifest, TYPE_OF_TABLE[table])
-    c = distinct_cells(sheet_cells(cells, files, 0))
+    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
     header = locate_header(c, F.lower(strip_ws("value")).rlike(layout["header"]), 30)
     hc = c.join(header, ["file_id", "sheet_idx"])
 
@@ -104,7 +106,7 @@ def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
     row 1; one sales row per file and store column.  A repeated metric takes
     the parseable value of the highest row; counts truncate."""
     files = files_of_type(manifest, "Sales Mix Detail")
-    c = distinct_cells(sheet_cells(cells, files, 0))
+    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
     store_cols = (c.filter(F.col("row") == 1)
                   .select("file_id", "col", leading_pc("value").alias("pc_number"))
                   .join(_known_stores(stores), "pc_number", "left_semi"))
@@ -132,7 +134,7 @@ def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> Da
     column) with a non-zero amount.  The label is column 1, else column 0,
     mapped by the loader's label rules; total rows are skipped."""
     files = files_of_type(manifest, "Tender Type")
-    c = distinct_cells(sheet_cells(cells, files, 0))
+    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
     store_cols = (c.filter((F.col("row") == 1) & (F.col("col") >= 2))
                   .select("file_id", "col", leading_pc("value").alias("pc_number"))
                   .join(_known_stores(stores), "pc_number", "left_semi"))
@@ -177,7 +179,7 @@ def matrix_export(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
     '<position> Total Hours' / 'Total Value' rows with values > 0."""
     files = (manifest.filter(F.col("file_name").startswith(rules.MATRIX_EXPORT_PREFIX))
              .select("file_id"))
-    c = distinct_cells(sheet_cells(cells, files, None))
+    c = materialize(distinct_cells(sheet_cells(cells, files, None)))
     columns, date_row = matrix_axes(c, stores)
     body = c.join(date_row, ["file_id", "sheet_idx"]).filter(F.col("row") > F.col("date_row") + 1)
     labels = body.filter(F.col("col") == 0).select("file_id", "sheet_idx", "row", strip_ws("value").alias("label"))
