@@ -9,6 +9,8 @@ the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,20 @@ def max_of(df: DataFrame, col: str = "date") -> Column:
     return df.agg(F.max(col)).scalar()
 
 
+def explode_days(df: DataFrame, keep: Sequence[str], lo: Column, hi: Column, name: str = "date") -> DataFrame:
+    """Each row of ``df`` (its ``keep`` columns) once per day from ``lo`` to
+    ``hi``; no rows when either is NULL or lo > hi.
+
+    The ends are bound to columns before use, so a scalar-subquery end runs
+    once instead of once per reference."""
+    ends = df.select(*keep, lo.alias("__lo"), hi.alias("__hi"))
+    days = F.when(F.col("__lo") <= F.col("__hi"), F.sequence("__lo", "__hi"))
+    return ends.select(*keep, F.explode(days).alias(name))
+
+
 def day_spine(df: DataFrame, lo: Column, hi: Column, name: str = "date") -> DataFrame:
     """One row per day from ``lo`` to ``hi``; empty when either is NULL or lo > hi."""
-    spark = df.sparkSession
-    one = spark.range(1)
-    days = F.when(lo <= hi, F.sequence(lo, hi))
-    return one.select(F.explode(days).alias(name))
+    return explode_days(df.sparkSession.range(1), [], lo, hi, name)
 
 
 def missing_dates(df: DataFrame, col: str = "date") -> DataFrame:
@@ -59,8 +69,7 @@ def store_day_grid(df: DataFrame, store: str = "pc_number", lo: Column | None =
     nothing is broadcast or collected."""
     if lo is None or hi is None:
         lo, hi = bounds(df, "date")
-    stores = df.select(store).distinct()
-    return stores.select(store, F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("date"))
+    return explode_days(df.select(store).distinct(), [store], lo, hi)
 
 
 def fill_missing_days(reduced: DataFrame, measures: list[str], store: str = "pc_number") -> DataFrame:

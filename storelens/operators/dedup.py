@@ -4,10 +4,11 @@ Feeds are re-delivered: the same key arrives again later with a larger
 arrival number (``ingest_seq`` or ``review_id``).  The loaded state keeps the
 first arrival; an upsert keeps the last.
 
-Both are written as a hash aggregation with ``min_by``/``max_by`` over a
+Both are written as an aggregation with ``min_by``/``max_by`` over a
 struct of the row, not as a ``row_number`` window: the aggregation combines
-map-side, so a key holding a third of all rows costs one small partial row
-per task instead of one huge sorted partition.
+map-side (a partial aggregate before the shuffle; Spark runs it sort-based
+because the buffer holds a struct), so a key holding a third of all rows
+costs one small partial row per task instead of one huge sorted partition.
 """
 
 from __future__ import annotations

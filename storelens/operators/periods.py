@@ -35,21 +35,24 @@ def tag_periods(df: DataFrame, as_of: Column, date_col: str = "date",
     """Add ``period`` and ``previous`` (bool) columns; a row appears once per
     window it falls in and not at all if it falls in none."""
     d = F.col(date_col)
+    # as_of is bound to a column once: every window bound below refers to
+    # it, and each inline copy of a scalar subquery would run on its own.
+    df = df.withColumn("__as_of", as_of)
+    as_of = F.col("__as_of")
     windows = []
     for name, (lo, hi, plo, phi) in period_bounds(as_of).items():
         spans = [(False, lo, hi)] + ([(True, plo, phi)] if with_previous else [])
         for previous, a, b in spans:
             tag = F.struct(F.lit(name).alias("period"), F.lit(previous).alias("previous"))
             windows.append(F.when(d.between(a, b), tag))
-    # as_of is a scalar subquery, which Spark does not allow inside lambda
-    # functions, so the windows are tested outside and NULLs compacted away.
+    # The windows are tested outside any lambda and NULLs compacted away.
     hit = F.array_compact(F.array(*windows))
     earliest = F.add_months(F.trunc(as_of, "year"), -12 if with_previous else 0)
     return (df.filter(d >= F.least(earliest, F.date_sub(as_of, 13)))
             .withColumn("__w", F.explode(hit))
             .withColumn("period", F.col("__w.period"))
             .withColumn("previous", F.col("__w.previous"))
-            .drop("__w"))
+            .drop("__w", "__as_of"))
 
 
 def per_period(df: DataFrame, as_of: Column, groups: Sequence[str],

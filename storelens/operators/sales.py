@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import col_, percent_change, percent_of
-from storelens.operators.calendar import bounds, max_of
+from storelens.operators.calendar import bounds, explode_days, max_of
 from storelens.operators.periods import per_period
 
 MONEY_SUM = "decimal(28,2)"
@@ -182,8 +182,7 @@ def cash_matrix(sales: DataFrame) -> DataFrame:
     cash = net_cash(sales).select("pc_number", "date", "net_cash")
     lo, hi = bounds(cash, "date")
     dates = cash.select("date").distinct()
-    grid = (cash.select("pc_number").distinct()
-            .select("pc_number", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("date"))
+    grid = (explode_days(cash.select("pc_number").distinct(), ["pc_number"], lo, hi)
             .join(dates, "date", "left_semi")
             .withColumn("net_cash", F.lit(0).cast("decimal(20,2)")))
     cells = cash.unionByName(grid)

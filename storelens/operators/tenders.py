@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import rules
 from storelens.functions.columns import (tender_category, tender_dashboard_label,
                                          tender_summed_column, weekday_name)
-from storelens.operators.calendar import bounds
+from storelens.operators.calendar import bounds, explode_days
 from storelens.operators.dedup import keep_first
 from storelens.operators.sales import MONEY_SUM, sum0
 
@@ -65,8 +65,7 @@ def closed_day_rows(sales: DataFrame, report: DataFrame) -> DataFrame:
     stores are missing is not filled."""
     lo, hi = bounds(sales, "date")
     dates = sales.select("date").distinct()
-    grid = (sales.select("pc_number").distinct()
-            .select("pc_number", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("date"))
+    grid = (explode_days(sales.select("pc_number").distinct(), ["pc_number"], lo, hi)
             .join(dates, "date", "left_anti"))
     zero = {}
     for name, dtype in report.dtypes:
