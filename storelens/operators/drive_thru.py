@@ -131,10 +131,10 @@ def drive_thru_sheets(cells: DataFrame) -> DataFrame:
     header = locate_header(c, strip_ws("value") == "Time Measure", None)
     hc = c.join(header, ["file_id", "sheet_idx"])
     names = [("Store", "store"), ("Time Measure", "time_measure")] + rules.DRIVE_THRU_HEADERS
-    name_expr = None
-    for text, field in names:
-        cond = strip_ws("value") == text
-        name_expr = F.when(cond, F.lit(field)) if name_expr is None else name_expr.when(cond, F.lit(field))
+    # One trim and one map lookup per cell: Spark may evaluate this below the
+    # header-row filter, on every cell, so it must stay cheap.
+    lookup = F.create_map(*[F.lit(x) for pair in names for x in pair])
+    name_expr = F.try_element_at(lookup, F.coalesce(strip_ws("value"), F.lit("")))
     fields = (hc.filter(F.col("row") == F.col("header_row"))
               .select("file_id", "sheet_idx", "col", name_expr.alias("field"))
               .filter(F.col("field").isNotNull()))

@@ -65,15 +65,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the session's shared checkpoint folder.
-
-    For small intermediates that a plan reads several times (the distinct
-    spellings of a text column, say): every later use reads the checkpoint
-    instead of re-scanning and re-deriving it, and a lost executor does not
-    send the job back to the source scan."""
+    """Compute ``df`` once, write it as a Parquet table in a new folder under
+    the session's shared checkpoint folder and return that table.
+
+    For intermediates that a plan reads several times (the distinct
+    spellings of a text column, the de-duplicated cells of a sheet): every
+    later use reads the written table instead of re-deriving it, and a lost
+    executor does not send the job back to the source scan.  A written table
+    rather than ``DataFrame.checkpoint``: the latter computes the plan twice
+    (once to count, once to save) unless it is also cached, and stores rows
+    instead of columns."""
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
