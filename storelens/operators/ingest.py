@@ -151,6 +151,46 @@ def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> Da
         F.col("amount").alias("detail_amount"))
 
 
+# Header cells of a tender pivot that are not store columns.
+TENDER_HEADER_NOT_STORES = ["Sales Mix Tran Type", "GL Description", "Total"]
+
+
+def tender_sheet_by_header(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> DataFrame:
+    """Backfill reading of 'Tender Type' pivots, driven by the header row.
+
+    Row 1 is the header.  The label column is the first header cell reading
+    exactly 'GL Description' (a file without one yields nothing); every other
+    header cell except the tran-type and 'Total' columns is a store column
+    when it holds six digits anywhere that are a known store number.  Data
+    rows with a blank, 'total' or 'grand total' label are skipped; amounts
+    keep only digits, '.' and '-', and zero or unparsable ones are skipped.
+    'Credit Card - ' and 'Delivery: ' are removed from labels.  The date is
+    the first date of the name's '<date> to <date>' range."""
+    span = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2}) to \d{4}-\d{2}-\d{2}", 1)
+    files = (manifest.filter(F.col("file_name").contains("Tender Type") & ~F.col("file_name").contains("_copy"))
+             .select("file_id", F.when(span != "", F.try_to_date(span, "yyyy-MM-dd")).alias("date"))
+             .filter(F.col("date").isNotNull()))
+    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
+    head = c.filter(F.col("row") == 1)
+    label_col = (head.filter(F.col("value") == "GL Description")
+                 .groupBy("file_id").agg(F.min("col").alias("label_col")))
+    store_cols = (head.filter(~F.col("value").isin(TENDER_HEADER_NOT_STORES))
+                  .select("file_id", "col", F.regexp_extract("value", r"(\d{6})", 1).alias("pc_number"))
+                  .join(_known_stores(stores), "pc_number", "left_semi"))
+    body = c.filter(F.col("row") > 1).join(label_col, "file_id")
+    labels = (body.filter(F.col("col") == F.col("label_col"))
+              .select("file_id", "row", strip_ws("value").alias("label"))
+              .filter((F.col("label") != "") & ~F.lower("label").isin("total", "grand total")))
+    amount = F.regexp_replace("value", r"[^\d.\-]", "").try_cast("decimal(18,2)")
+    vals = (body.join(store_cols, ["file_id", "col"])
+            .select("file_id", "row", "pc_number", amount.alias("detail_amount"))
+            .filter(F.col("detail_amount").isNotNull() & (F.col("detail_amount") != 0)))
+    clean = strip_ws(F.replace(F.replace("label", F.lit("Credit Card - "), F.lit("")),
+                               F.lit("Delivery: "), F.lit("")))
+    return (vals.join(labels, ["file_id", "row"]).join(files, "file_id")
+            .select("file_id", "row", "pc_number", "date", clean.alias("tender_type"), "detail_amount"))
+
+
 # --- matrix export -----------------------------------------------------------
 
 def matrix_axes(cells: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -55,6 +55,14 @@ def ingest_tender_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.tender_sheet(cells, manifest, stores)
 
 
+def ingest_tender_sheets_by_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill tender rows from 'Tender Type' pivots, found by their header
+    row: any header cell with a known store number is a store column and the
+    'GL Description' label is kept, minus card and delivery prefixes."""
+    cells, manifest, stores = _inputs(spark, base_dir)
+    return ops.tender_sheet_by_header(cells, manifest, stores)
+
+
 def ingest_matrix_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales, tender and labor rows of date-by-store matrix exports, in long form."""
     cells, manifest, stores = _inputs(spark, base_dir)

@@ -222,3 +222,30 @@ def test_survey_redelivery_is_stored_once(spark):
     again = insert_ignore_reviews(stored, parsed)
     assert again.count() == stored.count()  # loading the same mail twice inserts nothing
 
+
+
+def test_tender_sheet_by_header(spark):
+    rows = [["Sum of Amount", "", "LOCATION NAME", "", "", ""],
+            ["Sales Mix Tran Type", "GL Description", "Store 100001 - 1 Oak St", "100002 - 2 Oak St", "999999 - Gone",
+             "Total"],
+            ["Non Cash Media 1", "Credit Card - Visa", "900.00", "$-3.00", "5.00", "1200.00"],
+            ["Non Cash Media 3", " Delivery: Uber Eats ", "0", "12.50", "", "12.50"],
+            ["", "", "7.00", "", "", ""],
+            ["Non Cash Media 1", "Grand Total", "1040.00", "300.00", "", "1340.00"],
+            ["Non Cash Media 2", "Gift Card Redeem", "n/a", "4", "", "4"]]
+    c = cells_of(spark, "t1", rows, "Pivot")
+    m = manifest(spark, ("t1", "20250302_Summary v2_Tender Type 2025-03-02 to 2025-03-02_x.xlsx"),
+                 ("t2", "Tender Type without a range.xlsx"))
+    out = sorted((r.row, r.pc_number, r.date, r.tender_type, r.detail_amount)
+                 for r in ingest.tender_sheet_by_header(c, m, dims(spark)).collect())
+    assert out == [(2, "100001", D(2025, 3, 2), "Visa", Decimal("900.00")),
+                   (2, "100002", D(2025, 3, 2), "Visa", Decimal("-3.00")),
+                   (3, "100002", D(2025, 3, 2), "Uber Eats", Decimal("12.50")),
+                   (6, "100002", D(2025, 3, 2), "Gift Card Redeem", Decimal("4.00"))]
+
+
+def test_tender_sheet_by_header_needs_label_header(spark):
+    rows = [["x"], ["Sales Mix Tran Type", "Description", "100001 - 1 Oak St"], ["a", "Visa", "5"]]
+    c = cells_of(spark, "t1", rows, "Pivot")
+    m = manifest(spark, ("t1", "Tender Type 2025-03-02 to 2025-03-02.xlsx"))
+    assert ingest.tender_sheet_by_header(c, m, dims(spark)).count() == 0
