@@ -52,11 +52,21 @@ def _measure_value(raw: Column, kind: str) -> Column:
     return n.try_cast("bigint")
 
 
+def first_sheet_cells(cells: DataFrame, files: DataFrame, prepared: bool = False) -> DataFrame:
+    """De-duplicated cells of the first sheet of ``files``, written once
+    (they are read by several steps).  ``prepared`` cells already are that
+    table for a wider set of files and are only narrowed to ``files``."""
+    if prepared:
+        return sheet_cells(cells, files, None)
+    return materialize(distinct_cells(sheet_cells(cells, files, 0)))
+
+
 def _known_stores(stores: DataFrame) -> DataFrame:
     return stores.select("pc_number").distinct()
 
 
-def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, table: str,
+                  prepared: bool = False) -> tuple[DataFrame, DataFrame]:
     """Flatten blocked sheets of one report type.  Returns (rows, rejects).
 
     Header row: first row of rows 0-29 whose trimmed lower-case cell matches
@@ -67,7 +77,7 @@ def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, tabl
     layout = rules.BLOCK_LAYOUTS[table]
     measures = layout["measures"]
     files = files_of_type(manifest, TYPE_OF_TABLE[table])
-    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
+    c = first_sheet_cells(cells, files, prepared)
     header = locate_header(c, F.lower(strip_ws("value")).rlike(layout["header"]), 30)
     hc = c.join(header, ["file_id", "sheet_idx"])
 
@@ -101,12 +111,13 @@ def rejected_files(files: DataFrame, header: DataFrame, reason: str) -> DataFram
                     F.lit(reason).alias("reason")))
 
 
-def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, brand: str = "brand") -> DataFrame:
+def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, brand: str = "brand",
+                  prepared: bool = False) -> DataFrame:
     """'Sales Mix Detail' sheets: metrics down column 0, store locations across
     row 1; one sales row per file and store column.  A repeated metric takes
     the parseable value of the highest row; counts truncate."""
     files = files_of_type(manifest, "Sales Mix Detail")
-    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
+    c = first_sheet_cells(cells, files, prepared)
     store_cols = (c.filter(F.col("row") == 1)
                   .select("file_id", "col", leading_pc("value").alias("pc_number"))
                   .join(_known_stores(stores), "pc_number", "left_semi"))
@@ -129,12 +140,12 @@ def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
     return out.select("file_id", "pc_number", "date", *[F.col(m).try_cast(typed[m]).alias(m) for m in order])
 
 
-def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> DataFrame:
+def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, prepared: bool = False) -> DataFrame:
     """'Tender Type' pivot sheets: one tender row per (file, row, store
     column) with a non-zero amount.  The label is column 1, else column 0,
     mapped by the loader's label rules; total rows are skipped."""
     files = files_of_type(manifest, "Tender Type")
-    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
+    c = first_sheet_cells(cells, files, prepared)
     store_cols = (c.filter((F.col("row") == 1) & (F.col("col") >= 2))
                   .select("file_id", "col", leading_pc("value").alias("pc_number"))
                   .join(_known_stores(stores), "pc_number", "left_semi"))
@@ -170,7 +181,7 @@ def tender_sheet_by_header(cells: DataFrame, manifest: DataFrame, stores: DataFr
     files = (manifest.filter(F.col("file_name").contains("Tender Type") & ~F.col("file_name").contains("_copy"))
              .select("file_id", F.when(span != "", F.try_to_date(span, "yyyy-MM-dd")).alias("date"))
              .filter(F.col("date").isNotNull()))
-    c = materialize(distinct_cells(sheet_cells(cells, files, 0)))
+    c = first_sheet_cells(cells, files)
     head = c.filter(F.col("row") == 1)
     label_col = (head.filter(F.col("value") == "GL Description")
                  .groupBy("file_id").agg(F.min("col").alias("label_col")))
@@ -291,12 +302,15 @@ def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> t
     becomes a status row and never stops the others."""
     tables: dict[str, DataFrame] = {}
     rejects = []
+    # The first-sheet cells of every non-copy file are de-duplicated and
+    # written once; each layout narrows them to its own files.
+    shared = first_sheet_cells(cells, manifest.filter(~F.col("file_name").contains("_copy")))
     for table in rules.BLOCK_LAYOUTS:
-        rows, rej = blocked_sheet(cells, manifest, stores, table)
+        rows, rej = blocked_sheet(shared, manifest, stores, table, prepared=True)
         tables[table] = rows
         rejects.append(rej)
-    tables["sales_day"] = summary_sheet(cells, manifest, stores)
-    tables["tender_lines"] = tender_sheet(cells, manifest, stores)
+    tables["sales_day"] = summary_sheet(shared, manifest, stores, prepared=True)
+    tables["tender_lines"] = tender_sheet(shared, manifest, stores, prepared=True)
 
     counts = None
     for table, df in tables.items():
