@@ -109,3 +109,25 @@ def trace_values(stages: dict[str, DataFrame], key: Sequence[str], anchor: Seque
     for a, b in zip(names, names[1:]):
         out = out.withColumn(f"{a}_vs_{b}", F.col(a).eqNullSafe(F.col(b)))
     return out
+
+
+def store_day_gaps(sales: DataFrame, tenders: DataFrame) -> DataFrame:
+    """Store-days present in only one of the loaded sales and tender tables:
+    sales with no tender row (the accounting report shows zero tenders) and
+    tender rows with no sales row (the report drops them).  Rows with a NULL
+    store or date are left to the constraint checks.
+
+    Both sides are reduced to one row per store-day with map-side-combined
+    aggregations before the single full outer join on (store, date)."""
+    key = ["pc_number", "date"]
+    s = (sales.filter(F.col("pc_number").isNotNull() & F.col("date").isNotNull())
+         .groupBy(*key).agg(F.sum("net_sales").alias("net_sales"), F.lit(True).alias("has_sales")))
+    t = (tenders.filter(F.col("pc_number").isNotNull() & F.col("date").isNotNull())
+         .groupBy(*key).agg(F.count(F.lit(1)).alias("tender_rows"),
+                            F.sum("detail_amount").alias("tender_amount"), F.lit(True).alias("has_tenders")))
+    j = s.join(t, key, "full")
+    gap = (F.when(F.col("has_tenders").isNull(), F.lit("sales without tenders"))
+           .when(F.col("has_sales").isNull(), F.lit("tenders without sales")))
+    return (j.withColumn("gap", gap).filter(F.col("gap").isNotNull())
+            .select(*key, "gap", "net_sales", F.coalesce("tender_rows", F.lit(0)).alias("tender_rows"),
+                    "tender_amount"))

@@ -78,3 +78,14 @@ def gift_card_redeem_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily and overall statistics of gift-card-redeem tender rows."""
     return ops.gift_card_redeem_activity(
         feed(spark, base_dir, "tender_lines", ["date", "tender_type", "detail_amount"]))
+
+
+def store_day_cash_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-days with sales but no tender rows, or tender rows but no sales
+    row, in the loaded tables: what the accounting report fills with zeros
+    or silently drops."""
+    from storelens.operators.audit import store_day_gaps
+
+    sales = loaded(spark, base_dir, "sales_day", ["net_sales"])
+    tenders = loaded(spark, base_dir, "tender_lines", ["detail_amount"])
+    return store_day_gaps(sales, tenders)
