@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import iso_date_in, leading_pc, parse_datetime, strip_ws
+from storelens.session import materialize
 
 # Prompt lines the alert prints before a comment; they are not comment text.
 PROMPTS = ["Please tell us more about your visit", "What could we have done better?"]
@@ -169,7 +170,9 @@ def attach_store(parsed: DataFrame, stores: DataFrame) -> DataFrame:
 def survey_reviews(mail: DataFrame, stores: DataFrame) -> DataFrame:
     """Parsed reviews with their store; reviews of unknown stores are kept
     with a NULL ``pc_number`` so constraint checks can reject them."""
-    parsed = parse_survey_mail(mail)
+    # The parsed reviews feed both store branches (known number, resolved
+    # text); they are written once so each body is parsed once.
+    parsed = materialize(parse_survey_mail(mail))
     return attach_store(parsed, stores).select(
         "message_id", "review_pos", F.col("received_at").alias("created_at"), "report_date", "pc_number",
         "restaurant_address", "order_channel", "transaction_datetime", "response_datetime", "osat", "ltr",
