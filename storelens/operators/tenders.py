@@ -150,12 +150,20 @@ def tender_dedup_impact(tenders: DataFrame) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: list[str], order: str, measure: str) -> DataFrame:
     """Keys delivered more than once: copies, first and last arrival, and
-    whether the copies disagree on ``measure`` (NULL equals NULL)."""
-    return (df.groupBy(*key).agg(
+    whether the copies disagree on ``measure`` (NULL equals NULL).
+
+    Copies disagree when their smallest and largest values differ or when
+    some are NULL and some are not; every part combines map-side, so a hot
+    key never gathers its values in one task (as a distinct count would)."""
+    m = F.col(measure)
+    out = df.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(order).alias("first_seq"), F.max(order).alias("last_seq"),
-        (F.count_distinct(F.struct(measure)) > 1).alias("amounts_differ"))
-        .filter(F.col("copies") > 1))
+        F.min(m).alias("__lo"), F.max(m).alias("__hi"), F.count(m).alias("__non_null"))
+    differ = (F.coalesce(F.col("__lo") != F.col("__hi"), F.lit(False))
+              | ((F.col("__non_null") > 0) & (F.col("__non_null") < F.col("copies"))))
+    return (out.filter(F.col("copies") > 1).withColumn("amounts_differ", differ)
+            .drop("__lo", "__hi", "__non_null"))
 
 
 def gift_card_redeem_activity(tenders: DataFrame) -> DataFrame:
