@@ -88,13 +88,13 @@ def fill_down(cells: DataFrame, col: int, chunk_rows: int = 4096) -> DataFrame:
     in_chunk = Window.partitionBy("file_id", "sheet_idx", "__chunk").orderBy("row") \
         .rowsBetween(Window.unboundedPreceding, 0)
     filled = target.withColumn("__own", F.last(v, ignorenulls=True).over(in_chunk))
-    last_of_chunk = (target.filter(~is_blank("value"))
-                     .groupBy("file_id", "sheet_idx", "__chunk")
-                     .agg(F.max_by("value", "row").alias("__last")))
+    # A chunk's own fill at its last row is the chunk's last value (NULL if
+    # it has none).  Taken from the filled rows, which are already clustered
+    # by chunk, so this needs no further shuffle of the cells.
+    chunks = (filled.groupBy("file_id", "sheet_idx", "__chunk")
+              .agg(F.max_by("__own", "row").alias("__last")))
     # The value carried into a chunk is the last value of the nearest earlier
-    # chunk that has one; chunks without a value of their own are included.
-    chunks = filled.select("file_id", "sheet_idx", "__chunk").distinct().join(
-        last_of_chunk, ["file_id", "sheet_idx", "__chunk"], "left")
+    # chunk that has one.
     before = Window.partitionBy("file_id", "sheet_idx").orderBy("__chunk") \
         .rowsBetween(Window.unboundedPreceding, -1)
     keyed = chunks.withColumn("__in", F.last("__last", ignorenulls=True).over(before))

@@ -249,3 +249,22 @@ def test_tender_sheet_by_header_needs_label_header(spark):
     c = cells_of(spark, "t1", rows, "Pivot")
     m = manifest(spark, ("t1", "Tender Type 2025-03-02 to 2025-03-02.xlsx"))
     assert ingest.tender_sheet_by_header(c, m, dims(spark)).count() == 0
+
+
+def test_fill_down_random_sheets_match_sequential(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, expected = [], {}
+    for f in ("a", "b", "c"):
+        for sheet in (0, 1):
+            last = None
+            for r in range(rnd.randint(0, 40)):
+                v = rnd.choice(["", "", " ", " ", f"{f}{sheet}-{r}"])
+                rows.append((f, sheet, "S", r, 0, v))
+                last = v if v.strip() else last
+                expected[(f, sheet, r)] = last
+    df = spark.createDataFrame(rows, "file_id string, sheet_idx int, sheet string, row int, col int, value string")
+    for chunk in (1, 2, 5, 4096):
+        got = {(r.file_id, r.sheet_idx, r.row): r.value for r in grid.fill_down(df, 0, chunk_rows=chunk).collect()}
+        assert got == expected, chunk
