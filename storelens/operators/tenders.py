@@ -34,13 +34,17 @@ def first_tender_per_category(tenders: DataFrame) -> DataFrame:
     return t.groupBy(*KEY).agg(*cols)
 
 
-def tender_sales_report(sales: DataFrame, tenders: DataFrame) -> DataFrame:
+def tender_sales_report(sales: DataFrame, tenders: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The accounting report: per store-day adjusted sales, tax, gift card
     sales, their total, cash due, the first tender of each card or delivery
     category and paid out; plus zero rows for every store on days on which
     no store reported (closed days).
 
-    ``sales`` is the loaded sales table, ``tenders`` the tender rows."""
+    ``sales`` is the loaded sales table, ``tenders`` the tender rows.
+    ``keys`` optionally gives the sales table's (pc_number, date) pairs from
+    a cheaper source with the same pairs, such as a two-column scan of the
+    feed the loaded table was de-duplicated from; the closed-day rows need
+    only those pairs."""
     pivot = first_tender_per_category(tenders)
     gift = F.abs("gift_card_sales")
     s = sales.select(
@@ -56,12 +60,13 @@ def tender_sales_report(sales: DataFrame, tenders: DataFrame) -> DataFrame:
             *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in rules.REPORT_TENDER_COLUMNS],
             "paid_out"]
     report = joined.select(*cols)
-    return report.unionByName(closed_day_rows(sales, report))
+    return report.unionByName(closed_day_rows(sales if keys is None else keys, report))
 
 
 def closed_day_rows(sales: DataFrame, report: DataFrame) -> DataFrame:
     """Zero rows for every store present on each day between the first and
-    last sales date on which no store has a row.  A day on which only some
+    last sales date on which no store has a row (``sales`` needs only
+    ``pc_number`` and ``date``).  A day on which only some
     stores are missing is not filled."""
     lo, hi = bounds(sales, "date")
     dates = sales.select("date").distinct()

@@ -19,7 +19,10 @@ def tender_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     card or delivery category, with zero rows for closed days."""
     sales = loaded(spark, base_dir, "sales_day", REPORT_SALES)
     tenders = feed(spark, base_dir, "tender_lines", TENDER_COLS)
-    return ops.tender_sales_report(sales, tenders)
+    # De-duplication keeps every (store, date) pair, so the closed-day rows
+    # read the pairs straight from a two-column scan of the feed.
+    keys = feed(spark, base_dir, "sales_day", ["pc_number", "date"])
+    return ops.tender_sales_report(sales, tenders, keys)
 
 
 def tender_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
