@@ -71,11 +71,13 @@ def materialize(df: DataFrame) -> DataFrame:
     For intermediates that a plan reads several times (the distinct
     spellings of a text column, the de-duplicated cells of a sheet): every
     later use reads the written table instead of re-deriving it, and a lost
-    executor does not send the job back to the source scan.  A written table
-    rather than ``DataFrame.checkpoint``: the latter computes the plan twice
+    executor does not send the job back to the source scan.  The folder is
+    removed when the session's JVM ends.  A written table rather than ``DataFrame.checkpoint``: the latter computes the plan twice
     (once to count, once to save) unless it is also cached, and stores rows
     instead of columns."""
     spark = df.sparkSession
     path = fresh_dir(spark, "materialized")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
