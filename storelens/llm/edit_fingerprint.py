@@ -160,7 +160,7 @@ def _compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def compare_with_edits(docs: DataFrame, chunk_chars: int = 8_000_000) -> DataFrame:
+def compare_with_edits(docs: DataFrame, chunk_chars: int = 4_000_000) -> DataFrame:
     """Fingerprint every document of ``docs`` (``doc_id``, ``text``) and an
     edited form of it, whose last quarter is replaced by the beginning of the
     next document (by ``doc_id``; after the last comes the first).
