@@ -102,7 +102,7 @@ def land(chances: list[float], sizes: Sequence[int], left: list[int], together:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
-                block: int = 50_000, undecided: int = 200) -> DataFrame:
+                block: int = 5_000, undecided: int = 200) -> DataFrame:
     """How often to take each document of ``docs`` (``doc_id``, ``text``,
     ``source``) so that the sources reach their targets.
 
