@@ -212,7 +212,7 @@ class ToxicityModel:
         texts, labels = texts[1::2], labels[1::2]
         if not len(labels):
             return cls(rates, network)
-        features, counts = rates.of_words(texts)
+        features, counts = map(np.concatenate, zip(*(rates.of_words(texts[i:i + 100]) for i in range(0, len(texts), 100))))
         first, length, text = windows(counts)
         telling = np.r_[features.sum(axis=1), np.zeros(WINDOW, np.float32)]
         worst = np.array([telling[a:a + n].max(initial=-9) for a, n in zip(first, length)])
