@@ -4,11 +4,12 @@ Feeds are re-delivered: the same key arrives again later with a larger
 arrival number (``ingest_seq`` or ``review_id``).  The loaded state keeps the
 first arrival; an upsert keeps the last.
 
-Both are written as an aggregation with ``min_by``/``max_by`` over a
-struct of the row, not as a ``row_number`` window: the aggregation combines
-map-side (a partial aggregate before the shuffle; Spark runs it sort-based
-because the buffer holds a struct), so a key holding a third of all rows
-costs one small partial row per task instead of one huge sorted partition.
+Both are written as an aggregation with ``min_by``/``max_by``, not as a
+``row_number`` window: the aggregation combines map-side, so a key holding a
+third of all rows costs one small partial row per task instead of one huge
+sorted partition.  Rows of fixed-width columns are picked column by column,
+which Spark does by hashing; rows with text are picked as one struct, for
+which it sorts.
 """
 
 from __future__ import annotations
@@ -17,11 +18,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, NumericType, TimestampNTZType,
+                               TimestampType)
 
 _ROW = "__row"
 _NULL_KEY = "__null_key"
 
 
+def _fixed_width(kind: DataType) -> bool:
+    return isinstance(kind, (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)) and not (
+        isinstance(kind, DecimalType) and kind.precision > 18)
+
+
 def _pick(df: DataFrame, key: Sequence[str], order: str | Column, first: bool,
           null_keys: str = "group") -> DataFrame:
     order_col = F.col(order) if isinstance(order, str) else order
@@ -41,6 +49,10 @@ def _pick(df: DataFrame, key: Sequence[str], order: str | Column, first: bool,
         group.append(F.when(any_null, order_col).alias(_NULL_KEY))
     elif null_keys != "group":
         raise ValueError(null_keys)
+    rest = [f for f in df.schema if f.name not in key]
+    if isinstance(order, str) and all(_fixed_width(f.dataType) for f in rest):
+        picked = df.groupBy(*group).agg(*[pick(f.name, order_col).alias(f.name) for f in rest])
+        return picked.select(*cols)
     out = df.groupBy(*group).agg(pick(F.struct(*[F.col(c) for c in cols]), order_col).alias(_ROW))
     return out.select(f"{_ROW}.*")
 

@@ -14,6 +14,8 @@ R = "DECIMAL(18,6)"
 
 _FEED_HEAD = "ingest_seq BIGINT, file_id STRING, received_at TIMESTAMP_NTZ, store STRING, pc_number STRING, date DATE"
 
+_CELLS = "file_id STRING, sheet_idx INT, sheet STRING, row INT, col INT, value STRING"
+
 FEEDS: dict[str, str] = {
     "store_master": "pc_number STRING, store STRING, location STRING, ordinal INT, district STRING, opened_on DATE",
     "sales_day": (
@@ -50,7 +52,9 @@ FEEDS: dict[str, str] = {
         "n_bytes BIGINT, sheets ARRAY<STRING>, merges ARRAY<STRUCT<sheet_idx: INT, first_row: INT, "
         "last_row: INT, first_col: INT, last_col: INT>>"
     ),
-    "sheet_cells": "file_id STRING, sheet_idx INT, sheet STRING, row INT, col INT, value STRING",
+    "sheet_cells": _CELLS,
+    "timer_cells": _CELLS,
+    "matrix_cells": _CELLS,
 }
 
 # Keys of the six point-of-sale feeds: (pc_number, date) plus the label column.
@@ -66,14 +70,20 @@ FEED_KEYS: dict[str, list[str]] = {
 # Key under which a re-delivered guest review is the same review.
 REVIEW_KEY = ["pc_number", "response_datetime", "comment"]
 
-DRIVE_THRU = (
-    "day DATE, store_pc BIGINT, time_measure STRING, total_cars BIGINT, menu_all BIGINT, greet_all BIGINT, "
-    "service BIGINT, lane_queue BIGINT, lane_total BIGINT"
+# Reviews parsed from survey mail, as stored.
+MAIL_REVIEWS = (
+    "message_id STRING, review_pos INT, body_hash STRING, created_at TIMESTAMP_NTZ, report_date DATE, "
+    "pc_number STRING, restaurant_address STRING, order_channel STRING, transaction_datetime TIMESTAMP_NTZ, "
+    "response_datetime TIMESTAMP_NTZ, osat INT, ltr INT, accuracy STRING, comment STRING"
 )
 
-REJECTS = "file_id STRING, row INT, stage STRING, reason STRING"
-
 
 def struct_of(ddl: str) -> StructType:
     """Parse a DDL column list into a ``StructType``."""
     return StructType.fromDDL(ddl)
+
+
+def columns_of(feed: str, columns: list[str]) -> StructType:
+    """The declared schema of some columns of a feed."""
+    declared = struct_of(FEEDS[feed])
+    return StructType([declared[name] for name in columns])

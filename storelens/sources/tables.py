@@ -1,9 +1,9 @@
 """Reading stored feeds and tables.
 
 Each feed is one Parquet dataset named after the table under a base folder
-(``<base>/<name>.parquet``).  Reads declare the schema, so a drifted file
-fails loudly instead of being re-typed, and Catalyst prunes columns and
-pushes filters into the scan.
+(``<base>/<name>.parquet``).  A table with a declared schema is checked
+against it, so a feed with a missing or retyped column stops the job instead
+of reading as NULL.
 """
 
 from __future__ import annotations
@@ -18,11 +18,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a stored table, with its declared schema when it has one."""
-    reader = spark.read
-    if name in FEEDS:
-        reader = reader.schema(struct_of(FEEDS[name]))
-    return reader.parquet(table_path(base_dir, name))
+    """Read a stored table; one with a declared schema must have all its
+    columns, with their types."""
+    path = table_path(base_dir, name)
+    found = spark.read.parquet(path)
+    if name not in FEEDS:
+        return found
+    types, declared = dict(found.dtypes), struct_of(FEEDS[name])
+    wrong = [f"{f.name} {f.dataType.simpleString()} (found {types.get(f.name, 'none')})"
+             for f in declared if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{path} lacks declared columns: {', '.join(wrong)}")
+    return found.select(*declared.names)
 
 
 def read_feed_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
