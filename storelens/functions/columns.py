@@ -120,11 +120,6 @@ def parse_share(c: str | Column, dtype: str = "decimal(18,6)") -> Column:
     return n.try_cast(dtype)
 
 
-def parse_count(c: str | Column) -> Column:
-    """Like ``parse_number``, truncated toward zero to a whole BIGINT."""
-    return parse_number(c, "decimal(38,10)").try_cast("bigint")
-
-
 def parse_plain_number(c: str | Column, dtype: str = "decimal(18,2)") -> Column:
     """Summary sheet values: '$' and ',' removed, then a plain cast; anything
     else is NULL."""
@@ -221,6 +216,14 @@ def iso_date_in(text: str | Column) -> Column:
     return F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def landed_business_date(file_name: str | Column, received_at: str | Column) -> Column:
+    """Business date of a landed file: the first ISO date in its name, else
+    the yyyyMMdd that the name starts with, else the day before it arrived."""
+    stamp = F.regexp_extract(col_(file_name), r"^(\d{8})", 1)
+    return F.coalesce(iso_date_in(file_name), F.when(stamp != "", F.try_to_date(stamp, "yyyyMMdd")),
+                      F.date_sub(F.to_date(col_(received_at)), 1))
+
+
 def parse_datetime(c: str | Column) -> Column:
     """Survey times such as '3/1/25 8:05 AM', or NULL."""
     v = strip_ws(col_(c))

@@ -144,6 +144,31 @@ MATRIX_TENDER_CODES: list[tuple[str, str]] = [
     ("4000110", "Clover Go"),
 ]
 
+# A tender row whose ledger code is unknown is read by the words of its label.
+MATRIX_TENDER_PREFIX = "Non Cash Media"
+MATRIX_TENDER_WORDS: list[tuple[str, str]] = [
+    ("visa", "Visa"),
+    ("discover", "Discover"),
+    ("mastercard", "Mastercard"),
+    ("american express", "Amex"),
+    ("amex", "Amex"),
+    ("gift card", "Gift Card Redeem"),
+    ("doordash", "Doordash"),
+    ("uber eats", "Uber Eats"),
+    ("grubhub", "Grub Hub"),
+    ("clover go", "Clover Go"),
+]
+
+# Column headers of one store block, in order, and the words that may stand
+# for their short forms.
+BLOCK_HEADERS: dict[str, list[str]] = {
+    "labor_lines": ["Reg Hours", "OT Hours", "Total Hours", "Reg Pay", "OT Pay", "Total Pay", "% Labor"],
+    "daypart_sales": ["Sales", "% Sales", "Guest Count", "Avg Check"],
+    "subcategory_sales": ["Qty Sold", "Sales", "% Sales"],
+    "order_type_sales": ["Net Sales", "% Sales", "Guests", "% Guests", "Avg Check"],
+}
+HEADER_WORDS = [("regular", "reg"), ("overtime", "ot"), ("quantity", "qty"), ("average", "avg"), ("percent", "%")]
+
 # Blocked sheets: the label-column header pattern (case-insensitive regex)
 # and the measures of one store block, in column order.
 BLOCK_LAYOUTS: dict[str, dict] = {

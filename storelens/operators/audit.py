@@ -56,14 +56,17 @@ def missing_stores(stores: DataFrame, facts: DataFrame) -> DataFrame:
     return stores.select("pc_number", "store").join(facts.select("pc_number"), "pc_number", "left_anti")
 
 
+def failed_rules(rules_: Sequence[tuple[str, Column]]) -> Column:
+    """The names of the rules that a row fails, in rule order."""
+    return F.array_compact(F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules_]))
+
+
 def check_constraints(df: DataFrame, rules_: Sequence[tuple[str, Column]], key: str) -> DataFrame:
     """Per row: the names of the failed rules, in rule order, and ``valid``.
 
     A rule is a (name, condition that must hold) pair; a condition that is
     NULL passes, so only not-NULL rules catch NULL values."""
-    failed = F.filter(F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules_]),
-                      lambda x: x.isNotNull())
-    return df.select(key, failed.alias("failed")).withColumn("valid", F.size("failed") == 0)
+    return df.select(key, failed_rules(rules_).alias("failed")).withColumn("valid", F.size("failed") == 0)
 
 
 def review_rules() -> list[tuple[str, Column]]:

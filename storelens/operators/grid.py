@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import is_blank, leading_pc
+from storelens.functions.columns import is_blank
 
 CELL_KEY = ["file_id", "sheet_idx", "row", "col"]
 
@@ -32,12 +32,6 @@ def sheet_cells(cells: DataFrame, files: DataFrame, sheet_idx: int | None = 0) -
     return c.join(files.select("file_id").distinct(), "file_id", "left_semi")
 
 
-def merges_of(manifest: DataFrame) -> DataFrame:
-    """Merged ranges of the manifest as rows."""
-    m = manifest.select("file_id", F.explode("merges").alias("m"))
-    return m.select("file_id", "m.sheet_idx", "m.first_row", "m.last_row", "m.first_col", "m.last_col")
-
-
 def fill_merged(cells: DataFrame, merges: DataFrame) -> DataFrame:
     """Copy the top-left value of every merged range to all of its cells.
 
@@ -101,13 +95,3 @@ def fill_down(cells: DataFrame, col: int, chunk_rows: int = 4096) -> DataFrame:
     out = filled.join(keyed.select("file_id", "sheet_idx", "__chunk", "__in"),
                       ["file_id", "sheet_idx", "__chunk"], "left")
     return out.withColumn("value", F.coalesce("__own", "__in")).drop("__chunk", "__own", "__in")
-
-
-def store_columns(cells: DataFrame, stores: DataFrame, row: Column | int, min_col: int = 0) -> DataFrame:
-    """(file_id, sheet_idx, col, pc_number) for each cell of ``row`` whose
-    leading six digits are a known store number; other columns (blank,
-    'Total') are skipped and each store keeps its real column."""
-    row_cond = F.col("row") == (row if isinstance(row, Column) else F.lit(row))
-    c = cells.filter(row_cond & (F.col("col") >= min_col))
-    c = c.select("file_id", "sheet_idx", "col", leading_pc("value").alias("pc_number"))
-    return c.join(stores.select("pc_number").distinct(), "pc_number", "left_semi")

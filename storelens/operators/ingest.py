@@ -20,12 +20,14 @@ stores, labels, values), so they are computed once and checkpointed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import rules
-from storelens.functions.columns import (first_match, is_blank, is_total_label, iso_date_in, leading_pc,
-                                         parse_currency, parse_day, parse_number, parse_plain_number,
+from storelens.functions.columns import (first_match, is_blank, iso_date_in, landed_business_date, leading_pc,
+                                         parse_currency, parse_day, parse_number, parse_plain_number, report_type,
                                          strip_ws, tender_sheet_label)
 from storelens.operators.grid import distinct_cells, locate_header, sheet_cells
 from storelens.session import materialize
@@ -66,8 +68,9 @@ def _known_stores(stores: DataFrame) -> DataFrame:
 
 
 def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, table: str,
-                  prepared: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Flatten blocked sheets of one report type.  Returns (rows, rejects).
+                  prepared: bool = False, place: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Flatten blocked sheets of one report type.  Returns (rows, rejects);
+    with ``place``, rows tell where in the sheet they start (row, col).
 
     Header row: first row of rows 0-29 whose trimmed lower-case cell matches
     the layout's label header; its column holds the labels.  Every location
@@ -99,7 +102,8 @@ def blocked_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, tabl
     grid = labels.join(blocks, ["file_id", "sheet_idx"])
     out = grid.join(gathered, ["file_id", "sheet_idx", "row", "block_col"], "left").join(files, "file_id")
     rows = out.select("file_id", "pc_number", "date", F.col("label").alias(layout["label"]),
-                      *[_measure_value(F.col(f"v{i}"), kind).alias(name) for i, (name, kind) in enumerate(measures)])
+                      *[_measure_value(F.col(f"v{i}"), kind).alias(name) for i, (name, kind) in enumerate(measures)],
+                      *([F.col("row"), F.col("block_col").alias("col")] if place else []))
     rejects = rejected_files(files, header, f"{table}: no header row")
     return rows, rejects
 
@@ -112,7 +116,7 @@ def rejected_files(files: DataFrame, header: DataFrame, reason: str) -> DataFram
 
 
 def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, brand: str = "brand",
-                  prepared: bool = False) -> DataFrame:
+                  prepared: bool = False, place: bool = False) -> DataFrame:
     """'Sales Mix Detail' sheets: metrics down column 0, store locations across
     row 1; one sales row per file and store column.  A repeated metric takes
     the parseable value of the highest row; counts truncate."""
@@ -131,16 +135,18 @@ def summary_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
     names = [m for _, m in rules.summary_prefixes(brand)]
     picked = vals.groupBy("file_id", "pc_number").agg(
         *[F.max_by("v", F.when(F.col("metric") == m, F.col("row"))).alias(m) for m in names])
-    base = store_cols.select("file_id", "pc_number").distinct().join(files, "file_id")
+    base = store_cols.groupBy("file_id", "pc_number").agg(F.min("col").alias("col")).join(files, "file_id")
     out = base.join(picked, ["file_id", "pc_number"], "left")
     typed = {m: ("bigint" if m in ("guest_count", "void_qty") else
                  "decimal(18,6)" if m == "avg_check" else "decimal(18,2)") for m in names}
     order = ["gross_sales", "net_sales", "dd_adjusted_no_markup", "pa_sales_tax", "dd_discount", "guest_count",
              "avg_check", "gift_card_sales", "void_amount", "refund", "void_qty", "cash_in", "paid_in", "paid_out"]
-    return out.select("file_id", "pc_number", "date", *[F.col(m).try_cast(typed[m]).alias(m) for m in order])
+    return out.select("file_id", "pc_number", "date", *[F.col(m).try_cast(typed[m]).alias(m) for m in order],
+                      *([F.lit(1).alias("row"), F.col("col")] if place else []))
 
 
-def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, prepared: bool = False) -> DataFrame:
+def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, prepared: bool = False,
+                 place: bool = False) -> DataFrame:
     """'Tender Type' pivot sheets: one tender row per (file, row, store
     column) with a non-zero amount.  The label is column 1, else column 0,
     mapped by the loader's label rules; total rows are skipped."""
@@ -153,13 +159,13 @@ def tender_sheet(cells: DataFrame, manifest: DataFrame, stores: DataFrame, prepa
     labels = lab.groupBy("file_id", "row").agg(F.max_by("value", "col").alias("raw_label"))
     labels = labels.filter(~F.lower(strip_ws("raw_label")).startswith("total"))
     vals = (c.filter(F.col("row") >= 2).join(store_cols, ["file_id", "col"]).join(labels, ["file_id", "row"])
-            .select("file_id", "row", "pc_number", "raw_label",
+            .select("file_id", "row", "col", "pc_number", "raw_label",
                     F.regexp_replace(strip_ws("value"), r"[$,]", "").try_cast("decimal(18,2)").alias("amount"),
                     is_blank("value").alias("blank")))
     vals = vals.filter(~F.col("blank") & F.col("amount").isNotNull() & (F.col("amount") != 0))
     return vals.join(files, "file_id").select(
         "file_id", "row", "pc_number", "date", tender_sheet_label("raw_label").alias("tender_type"),
-        F.col("amount").alias("detail_amount"))
+        F.col("amount").alias("detail_amount"), *([F.col("col")] if place else []))
 
 
 # Header cells of a tender pivot that are not store columns.
@@ -221,16 +227,18 @@ def matrix_axes(cells: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def matrix_export(cells: DataFrame, manifest: DataFrame, stores: DataFrame, brand: str = "Brand",
-                  keep_negative_tenders: bool = False) -> dict[str, DataFrame]:
+                  keep_negative_tenders: bool = False, prepared: bool = False) -> dict[str, DataFrame]:
     """Date x store matrix exports to sales, tender and labor rows.
 
     Sales labels are exact; absent metrics and blank cells are 0, and 'Cash
     In' and 'Cash Due' share cash_in, the lower row winning.  Tender rows come from the ledger
-    code in the label and keep amounts > 0 (or != 0).  Labor rows come from
+    code in the label, or from its words if the code is unknown, and keep amounts > 0 (or != 0).  Labor rows come from
     '<position> Total Hours' / 'Total Value' rows with values > 0."""
-    files = (manifest.filter(F.col("file_name").startswith(rules.MATRIX_EXPORT_PREFIX))
-             .select("file_id"))
-    c = materialize(distinct_cells(sheet_cells(cells, files, None)))
+    files = (manifest.filter(F.col("file_name").startswith(rules.MATRIX_EXPORT_PREFIX)
+                             & ~F.col("file_name").contains("_copy")).select("file_id"))
+    c = sheet_cells(cells, files, None)
+    if not prepared:
+        c = materialize(distinct_cells(c))
     columns, date_row = matrix_axes(c, stores)
     body = c.join(date_row, ["file_id", "sheet_idx"]).filter(F.col("row") > F.col("date_row") + 1)
     labels = body.filter(F.col("col") == 0).select("file_id", "sheet_idx", "row", strip_ws("value").alias("label"))
@@ -256,7 +264,9 @@ def matrix_export(cells: DataFrame, manifest: DataFrame, stores: DataFrame, bran
           for m in names])
 
     code = F.regexp_extract("label", r",\s*(\d{7})\s*,", 1)
-    tender = first_match(code, rules.MATRIX_TENDER_CODES, "exact")
+    by_words = first_match(F.lower("label"), rules.MATRIX_TENDER_WORDS, "contains")
+    tender = F.coalesce(first_match(code, rules.MATRIX_TENDER_CODES, "exact"),
+                        F.when(F.col("label").startswith(rules.MATRIX_TENDER_PREFIX), by_words))
     keep = (F.col("amount") != 0) if keep_negative_tenders else (F.col("amount") > 0)
     tenders = (vals.withColumn("tender_type", tender).filter(F.col("tender_type").isNotNull() & keep)
                .select("file_id", "row", "pc_number", "date", "tender_type", F.col("amount").alias("detail_amount")))
@@ -292,51 +302,78 @@ def matrix_long(parts: dict[str, DataFrame]) -> DataFrame:
     return sales.unionByName(t).unionByName(lab)
 
 
-def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def header_check(cells: DataFrame, manifest: DataFrame, prepared: bool = False) -> DataFrame:
+    """Per blocked workbook, how many store blocks it has and which expected
+    column headers some block lacks at their place.
+
+    A workbook without cells or header row has no blocks.  Valid workbooks
+    have blocks and lack nothing."""
+    found = None
+    for table, expected in rules.BLOCK_HEADERS.items():
+        files = files_of_type(manifest, TYPE_OF_TABLE[table]).select("file_id")
+        c = sheet_cells(cells.filter(F.col("row") < 30), files, 0)
+        c = c if prepared else distinct_cells(c)
+        header = locate_header(c, F.lower(strip_ws("value")).rlike(rules.BLOCK_LAYOUTS[table]["header"]), 30)
+        hc = c.join(header, ["file_id", "sheet_idx"])
+        blocks = (hc.filter((F.col("row") == F.col("header_row") - 1) & (F.col("col") > F.col("label_col"))
+                            & ~is_blank("value")).select("file_id", F.col("col").alias("block")))
+        name = F.lower(strip_ws("value"))
+        for long, short in rules.HEADER_WORDS:
+            name = F.regexp_replace(name, rf"\b{long}\b", short)
+        names = hc.filter(F.col("row") == F.col("header_row")).select("file_id", "col", name.alias("name"))
+        wanted = blocks.select("file_id", "block", F.posexplode(F.array(*map(F.lit, expected))).alias("i", "wanted"))
+        lacks = F.when(~F.coalesce(F.col("name") == F.lower("wanted"), F.lit(False)), F.col("wanted"))
+        per_file = (wanted.withColumn("col", F.col("block") + F.col("i")).join(names, ["file_id", "col"], "left")
+                    .groupBy("file_id").agg(F.count_distinct("block").cast("int").alias("blocks"),
+                                            F.sort_array(F.collect_set(lacks)).alias("missing")))
+        checked = files.join(per_file, "file_id", "left").select(
+            "file_id", F.lit(TYPE_OF_TABLE[table]).alias("report_type"), F.coalesce("blocks", F.lit(0)).alias("blocks"),
+            F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
+        found = checked if found is None else found.unionByName(checked)
+    return found.withColumn("valid", (F.col("blocks") > 0) & (F.size("missing") == 0))
+
+
+def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
+                  strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Route every landed file to its layout and flatten it.
 
-    Returns the six fact tables (each with ``file_id``) and one status row
-    per landed file: its report type, target table, rows produced and
-    ``loaded``, or a reject reason (derived copy, legacy .xls without
-    decoded cells, unknown type, no cells, no header row).  A bad file
-    becomes a status row and never stops the others."""
-    tables: dict[str, DataFrame] = {}
-    rejects = []
-    # The first-sheet cells of every non-copy file are de-duplicated and
-    # written once; each layout narrows them to its own files.
-    shared = first_sheet_cells(cells, manifest.filter(~F.col("file_name").contains("_copy")))
-    for table in rules.BLOCK_LAYOUTS:
-        rows, rej = blocked_sheet(shared, manifest, stores, table, prepared=True)
-        tables[table] = rows
-        rejects.append(rej)
-    tables["sales_day"] = summary_sheet(shared, manifest, stores, prepared=True)
-    tables["tender_lines"] = tender_sheet(shared, manifest, stores, prepared=True)
-
-    counts = None
-    for table, df in tables.items():
-        c = df.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("target", F.lit(table))
-        counts = c if counts is None else counts.unionByName(c)
-    no_header = rejects[0]
-    for r in rejects[1:]:
-        no_header = no_header.unionByName(r)
-    with_cells = cells.select("file_id").distinct().withColumn("has_cells", F.lit(True))
-
-    from storelens.functions.columns import report_type
-    target = first_match(report_type("file_name"),
-                         [(t, table) for t, table in rules.REPORT_TYPES]
-                         + [(rules.MATRIX_EXPORT, "matrix_export")], "exact")
-    files = manifest.select("file_id", "file_name", report_type("file_name").alias("report_type"),
-                            target.alias("target"))
-    status = (files.join(counts.drop("target"), "file_id", "left")
-              .join(with_cells, "file_id", "left")
-              .join(no_header.select("file_id", F.lit(True).alias("no_header")), "file_id", "left"))
+    Returns the rows of the six fact tables, written once, each with the file
+    it came from, that file's arrival and the row's place in the sheet; and
+    one status row per landed file: its report type, target table, the rows it
+    gave and ``read``, or why it gave none.  A file without a date in its name
+    takes the day before it arrived.  With ``strict``, workbooks whose column
+    headers are missing, renamed or moved give no rows.  A bad file becomes a
+    status row and never stops the others."""
+    named = manifest.filter(~F.col("file_name").contains("_copy"))
+    # The first-sheet cells of every file are de-duplicated and written once;
+    # each layout narrows them to its own files.
+    shared = first_sheet_cells(cells, named)
+    bad = materialize(header_check(shared, named, prepared=True).filter("size(missing) > 0").select("file_id", "missing"))
+    used = named.join(bad, "file_id", "left_anti") if strict else named
+
+    tables = {t: blocked_sheet(shared, used, stores, t, prepared=True, place=True)[0] for t in rules.BLOCK_LAYOUTS}
+    tables["sales_day"] = summary_sheet(shared, used, stores, prepared=True, place=True)
+    tables["tender_lines"] = tender_sheet(shared, used, stores, prepared=True, place=True)
+    for table, rows in matrix_export(shared, used, stores, prepared=True).items():
+        tables[table] = tables[table].unionByName(rows, allowMissingColumns=True).fillna(0, ["row", "col"])
+    arrivals = manifest.select("file_id", "received_at",
+                               landed_business_date("file_name", "received_at").alias("landed_date"))
+    tables = {t: materialize(rows.join(arrivals, "file_id").withColumn("date", F.coalesce("date", "landed_date"))
+                             .drop("landed_date")) for t, rows in tables.items()}
+
+    counts = reduce(DataFrame.union, [rows.select("file_id") for rows in tables.values()]).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"))
+    target = first_match(report_type("file_name"), [*rules.REPORT_TYPES, (rules.MATRIX_EXPORT, "matrix export")], "exact")
+    status = (manifest.select("file_id", "file_name", "received_at", report_type("file_name").alias("report_type"),
+                              target.alias("target"))
+              .join(counts, "file_id", "left")
+              .join(shared.select("file_id", F.lit(True).alias("has_cells")).distinct(), "file_id", "left")
+              .join(bad, "file_id", "left"))
     reason = (F.when(F.col("file_name").contains("_copy"), "skipped: derived copy")
-              .when(F.col("file_name").endswith(".xls") & F.col("has_cells").isNull(),
-                    "rejected: legacy .xls without decoded cells")
+              .when(F.col("rows") > 0, "read")
               .when(F.col("report_type").isNull(), "rejected: unknown report type")
               .when(F.col("has_cells").isNull(), "rejected: no decoded cells")
-              .when(F.col("no_header"), "rejected: no header row")
-              .when(F.col("target") == "matrix_export", "matrix export")
-              .otherwise("loaded"))
-    return tables, status.select("file_id", "file_name", "report_type", "target",
+              .when(F.size("missing") > 0, F.concat(F.lit("rejected: headers missing: "), F.array_join("missing", ", ")))
+              .otherwise("rejected: no header row or no known store"))
+    return tables, status.select("file_id", "file_name", "received_at", "report_type", "target",
                                  F.coalesce("rows", F.lit(0)).alias("rows"), reason.alias("status"))

@@ -64,15 +64,17 @@ def net_promoter(reviews: DataFrame) -> DataFrame:
 
 
 def score_statistics(reviews: DataFrame) -> DataFrame:
-    """n, mean, sample deviation, min, interpolated quartiles and max per score."""
-    long = reviews.select(*SCORES).unpivot([], SCORES, "score_name", "score").filter(F.col("score").isNotNull())
-    q = F.percentile("score", [0.25, 0.5, 0.75])
-    return (long.groupBy("score_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").cast("double").alias("mean"),
-        F.stddev_samp("score").cast("double").alias("stddev"), F.min("score").cast("int").alias("min"),
-        q.alias("q"), F.max("score").cast("int").alias("max"))
-        .select("score_name", "n", "mean", "stddev", "min",
-                F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"), "max"))
+    """n, mean, sample deviation, min, interpolated quartiles and max of each
+    score; a score that no review has keeps its row."""
+    def figures(name: str):
+        quartiles = F.percentile(name, [0.25, 0.5, 0.75])
+        return F.struct(
+            F.lit(name).alias("score_name"), F.count(name).alias("n"), F.avg(name).cast("double").alias("mean"),
+            F.stddev_samp(name).cast("double").alias("stddev"), F.min(name).cast("int").alias("min"),
+            F.get(quartiles, 0).alias("p25"), F.get(quartiles, 1).alias("median"), F.get(quartiles, 2).alias("p75"),
+            F.max(name).cast("int").alias("max"))
+
+    return reviews.agg(F.array(*map(figures, SCORES)).alias("scores")).select(F.inline("scores"))
 
 
 def review_segments(reviews: DataFrame) -> DataFrame:
@@ -100,7 +102,8 @@ def filter_reviews(reviews: DataFrame, start=None, end=None, pcs=None, min_osat:
     cond = (F.col("osat") >= min_osat) & (F.col("ltr") >= min_ltr) & F.col("accuracy").isin(list(accuracy)) \
         & F.col("order_channel").isin(list(channels))
     if start is not None:
-        cond = cond & F.col("report_date").between(F.lit(start).cast("date"), F.lit(end or start).cast("date"))
+        end = start if end is None else end
+        cond = cond & F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     if pcs is not None:
         cond = cond & F.col("pc_number").isin(list(pcs))
     return reviews.filter(cond)

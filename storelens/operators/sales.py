@@ -9,6 +9,7 @@ scalar subquery, so no single-partition window is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -248,3 +249,43 @@ def default_range(df: DataFrame, lookback: int) -> DataFrame:
     b = df.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     lo = F.greatest(b.getField("lo"), F.date_sub(b.getField("hi"), lookback))
     return df.filter(F.col("date").between(lo, b.getField("hi")))
+
+
+def restatements(feed: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per store-day and measure whose first and last delivered values
+    differ (NULL equals NULL only): both values, the change, the number of
+    deliveries and when the two arrived."""
+    def ends(column: str) -> list[Column]:
+        return [F.min_by(column, "ingest_seq").alias(f"first_{column}"), F.max_by(column, "ingest_seq").alias(f"last_{column}")]
+
+    per_day = feed.groupBy("pc_number", "date").agg(
+        F.count(F.lit(1)).alias("deliveries"), *[c for name in ("received_at", *measures) for c in ends(name)])
+    values = F.array(*[F.struct(F.lit(m).alias("measure"),
+                                F.col(f"first_{m}").cast("decimal(26,6)").alias("first_value"),
+                                F.col(f"last_{m}").cast("decimal(26,6)").alias("last_value")) for m in measures])
+    return (per_day.filter("deliveries > 1")
+            .select("pc_number", "date", "deliveries", F.col("first_received_at").alias("first_received"),
+                    F.col("last_received_at").alias("last_received"), F.inline(values))
+            .filter(~F.col("first_value").eqNullSafe(F.col("last_value")))
+            .select("pc_number", "date", "measure", "first_value", "last_value",
+                    (F.col("last_value") - F.col("first_value")).alias("change"), "deliveries", "first_received",
+                    "last_received"))
+
+
+def reconcile_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Sales per store-day against the sums of the daypart, order-type and
+    subcategory rows, and the feeds without any row for the day.
+
+    ``feeds`` are loaded tables by name, sales first.  All rows meet in one
+    aggregation by store-day."""
+    names = dict(zip(feeds, ["sales", "dayparts", "order_types", "subcategories"]))
+    rows = reduce(DataFrame.union, [df.select("pc_number", "date", F.lit(name).alias("feed"), "net_sales")
+                                    for name, df in feeds.items()])
+    own = {name: F.col("feed") == name for name in names}
+    sums = [F.sum(F.when(own[name], F.col("net_sales"))).cast("decimal(18,2)" if column == "sales" else "decimal(28,2)")
+            .alias(column) for name, column in names.items()]
+    absent = F.array_compact(F.array(*[F.when(F.count_if(own[name]) == 0, F.lit(name)) for name in names]))
+    gaps = [(F.col(column) - F.col("sales")).alias(gap) for column, gap in
+            (("dayparts", "daypart_gap"), ("order_types", "order_type_gap"), ("subcategories", "subcategory_gap"))]
+    return (rows.groupBy("pc_number", "date").agg(*sums, absent.alias("missing"))
+            .select("pc_number", "date", *names.values(), *gaps, "missing"))

@@ -7,6 +7,8 @@ grows with the number of spellings, not with the number of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from storelens.operators.calendar import bounds
 from storelens.session import materialize
 
 
+ADDRESS_TAIL = r"^.*? - (.*)$"  # what follows the first ' - ' of a normalized location
+
+
 def keyed_text(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add the location key of ``col``.  ASCII rows take the native path;
     only the others are sent through the Unicode normaliser, so the Python
@@ -26,7 +31,7 @@ def keyed_text(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def _dimension(stores: DataFrame) -> DataFrame:
     dim = keyed_text(stores.select("pc_number", "ordinal", "location"), "location", "loc_key").drop("location")
-    dim = dim.withColumn("tail_key", F.trim(F.regexp_extract("loc_key", r"^\d{6}\s*-\s*(.+)$", 1)))
+    dim = dim.withColumn("tail_key", F.trim(F.regexp_extract("loc_key", ADDRESS_TAIL, 1)))
     return dim
 
 
@@ -42,60 +47,62 @@ def _substrings(c: Column, lo: Column, hi: Column) -> Column:
     return F.array_distinct(F.flatten(F.filter(F.transform(starts, at), lambda a: a.isNotNull())))
 
 
-def _containment(texts: DataFrame, dim: DataFrame) -> DataFrame:
-    """(text, pc_number, ordinal) for every store whose location key contains
-    the text's key or is contained in it, as two equi-joins.
-
-    The text inside a store key: the key is one of that store key's
-    substrings, which are bounded by the dimension.  A store key inside the
-    text: it equals one of the text's substrings of a store-key length; only
-    lengths between the shortest and longest store key are generated, so the
-    work per text is linear in its length.  No pair of text and store is
-    ever formed except on an equal key."""
-    stores = dim.filter(F.col("loc_key") != "")
-    one = F.lit(1)
-    store_subs = stores.select("pc_number", "ordinal",
-                               F.explode(_substrings(F.col("loc_key"), one, F.length("loc_key"))).alias("sub"))
-    inside_store = texts.join(store_subs, texts.k == store_subs.sub).select("text", "pc_number", "ordinal")
-    lo, hi = bounds(stores.select(F.length("loc_key").alias("n")), "n")
+def _lowest(keyed: DataFrame, key: str) -> DataFrame:
+    """One row per key with its lowest store, so that a key that many stores
+    share is joined once."""
+    return (keyed.filter(F.col(key) != "").groupBy(F.col(key).alias("key"))
+            .agg(F.min(F.struct("ordinal", "pc_number")).alias("store")))
+
+
+def _inside_text(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(text, store) for every key that is part of the text: the key equals
+    one of the text's substrings of a key's length, so the work per text is
+    linear in its length."""
+    lo, hi = bounds(keys.select(F.length("key").alias("n")), "n")
     # The bounds are bound to columns first: a subquery may not sit inside
     # the lambdas that generate the substrings.
     ranged = texts.select("text", "k", lo.alias("__lo"), hi.alias("__hi"))
-    text_subs = ranged.select("text", F.explode(_substrings(F.col("k"), F.col("__lo"), F.col("__hi"))).alias("sub"))
-    inside_text = text_subs.join(stores, text_subs.sub == stores.loc_key).select("text", "pc_number", "ordinal")
-    return inside_store.unionByName(inside_text)
+    parts = ranged.select("text", F.explode(_substrings(F.col("k"), F.col("__lo"), F.col("__hi"))).alias("key"))
+    return parts.join(keys, "key").select("text", "store")
+
+
+def _inside_store(texts: DataFrame, dim: DataFrame) -> DataFrame:
+    """(text, store) for every text that is part of a store's location: the
+    text equals one of the location's substrings, which the dimension bounds."""
+    parts = dim.select("ordinal", "pc_number", F.explode(
+        _substrings(F.col("loc_key"), F.lit(1), F.length("loc_key"))).alias("part"))
+    return texts.join(_lowest(parts, "part"), texts.k == F.col("key")).select("text", "store")
 
 
 def resolve_locations(locations: DataFrame, stores: DataFrame, col: str = "location") -> DataFrame:
     """One row per distinct location text with the resolved ``pc_number``.
 
-    Exact match of the normalized text with a store's normalized location,
-    else with a store's address part (after '<pc> - '); else the lowest
-    ordinal store whose normalized location contains the text or is
-    contained in it.  Blank text stays unresolved."""
-    # No broadcast hint: the join strategy is left to Spark's size estimate
-    # and adaptive execution, which measure the dimension before choosing.
-    dim_b = materialize(_dimension(stores))
-    # The distinct spellings and their keys are computed once and
-    # checkpointed: every match step below reads them, and without the cut
-    # each step would re-scan the source and re-run the normaliser.
+    The first rule that finds a store decides: its normalized location equals
+    the text; its address (what follows the first ' - ') equals the text or
+    the text's own address; its location contains the text or is contained in
+    it; its address is contained in the text.  Of several stores the lowest
+    in display order wins.  Blank text stays unresolved."""
+    # The dimension and the distinct spellings, with their keys, are written
+    # once: every rule below reads them.
+    dim = materialize(_dimension(stores))
     texts = materialize(keyed_text(locations.select(F.col(col).alias("text")).distinct(), "text", "k").withColumn(
-        "k_tail", F.trim(F.regexp_extract("k", r"^\d{6}\s*-\s*(.+)$", 1))))
-    keyed = texts.filter(F.col("k") != "")
-    exact = keyed.join(dim_b, keyed.k == dim_b.loc_key).groupBy("text").agg(
-        F.min_by("pc_number", "ordinal").alias("exact_pc"))
-    # Two equi-joins rather than one OR condition, so both stay hash joins.
-    by_text = keyed.join(dim_b, keyed.k == dim_b.tail_key).select("text", "pc_number", "ordinal")
-    by_tail = (keyed.filter(F.col("k_tail") != "").join(dim_b, keyed.k_tail == dim_b.tail_key)
-               .select("text", "pc_number", "ordinal"))
-    tail = by_text.unionByName(by_tail).groupBy("text").agg(F.min_by("pc_number", "ordinal").alias("tail_pc"))
-    misses = keyed.join(exact, "text", "left_anti").join(tail, "text", "left_anti")
-    contains = _containment(misses, dim_b).groupBy("text").agg(
-        F.min_by("pc_number", "ordinal").alias("contains_pc"))
-    return (texts.select("text").join(exact, "text", "left").join(tail, "text", "left")
-            .join(contains, "text", "left")
-            .select(F.col("text").alias(col),
-                    F.coalesce("exact_pc", "tail_pc", "contains_pc").alias("pc_number")))
+        "k_tail", F.trim(F.regexp_extract("k", ADDRESS_TAIL, 1))))
+    left, answers = texts.filter(F.col("k") != ""), []
+    places, tails = _lowest(dim, "loc_key"), _lowest(dim, "tail_key")
+
+    def equal(texts: DataFrame, own: str, keys: DataFrame) -> DataFrame:
+        return texts.join(keys, texts[own] == keys["key"]).select("text", "store")
+
+    for rule in (lambda t: equal(t, "k", places),
+                 lambda t: equal(t, "k", tails).union(equal(t, "k_tail", tails)),
+                 lambda t: _inside_store(t, dim).union(_inside_text(t, places)),
+                 lambda t: _inside_text(t, tails)):
+        found = materialize(rule(left).groupBy("text").agg(F.min("store").alias("store")))
+        answers.append(found)
+        left = left.join(found, "text", "left_anti")
+    resolved = reduce(DataFrame.union, answers)
+    return texts.select("text").join(resolved, texts["text"].eqNullSafe(resolved["text"]), "left").select(
+        texts["text"].alias(col), "store.pc_number")
 
 
 def lookup_store(df: DataFrame, stores: DataFrame) -> DataFrame:

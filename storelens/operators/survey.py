@@ -32,10 +32,6 @@ PROMPTS = ["Please tell us more about your visit", "What could we have done bett
 TERMINATOR = "Go to survey"
 STORE_LINE = r"^\d{6}\s*-\s*\S"
 
-REVIEW_COLUMNS = ["message_id", "review_pos", "received_at", "report_date", "restaurant_address",
-                  "order_channel", "transaction_datetime", "response_datetime", "osat_text", "ltr_text",
-                  "accuracy", "comment"]
-
 
 def filter_mail(mail: DataFrame, subject: str | None, sender: str | None, start: Column, end: Column) -> DataFrame:
     """Messages whose subject contains ``subject`` or whose lower-cased sender
@@ -71,12 +67,12 @@ def _html_reviews(mail: DataFrame) -> DataFrame:
     recs = F.transform(F.arrays_zip(rows.alias("r"), notes.alias("c")), lambda z: F.struct(
         F.transform(F.regexp_extract_all(z["r"], F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1), _html_text).alias("cells"),
         _html_text(z["c"]).alias("comment")))
-    t = mail.select("message_id", "received_at", "report_date", F.posexplode(recs).alias("review_pos", "z"))
-    t = t.select("message_id", "review_pos", "received_at", "report_date", "z.cells", "z.comment")
+    t = mail.select("message_id", "received_at", "body_hash", "report_date", F.posexplode(recs).alias("review_pos", "z"))
+    t = t.select("message_id", "review_pos", "received_at", "body_hash", "report_date", "z.cells", "z.comment")
     t = t.filter((F.size("cells") >= 8) & F.get("cells", 0).rlike(STORE_LINE))
     channel = F.when(F.get("cells", 1) == "", "In-store").otherwise("Other")
     return t.select(
-        "message_id", "review_pos", "received_at", "report_date",
+        "message_id", "review_pos", "received_at", "body_hash", "report_date",
         F.get("cells", 0).alias("restaurant_address"), channel.alias("order_channel"),
         F.when(channel == "In-store", parse_datetime(F.get("cells", 2))).alias("transaction_datetime"),
         parse_datetime(F.get("cells", 3)).alias("response_datetime"),
@@ -97,8 +93,8 @@ def _text_reviews(mail: DataFrame) -> DataFrame:
     # inside the generator, once per record.
     recs = F.transform(F.transform(chunks, lambda ch: F.transform(F.split(ch, "\n"), strip_ws)),
                        lambda ls: F.struct(ls.alias("lines"), _first_store_line(ls).alias("s")))
-    t = mail.select("message_id", "received_at", "report_date", F.posexplode(recs).alias("review_pos", "z"))
-    t = t.select("message_id", "review_pos", "received_at", "report_date", "z.lines", "z.s")
+    t = mail.select("message_id", "received_at", "body_hash", "report_date", F.posexplode(recs).alias("review_pos", "z"))
+    t = t.select("message_id", "review_pos", "received_at", "body_hash", "report_date", "z.lines", "z.s")
     t = t.filter(F.col("s").isNotNull())
 
     def ln(k: int) -> Column:
@@ -109,17 +105,17 @@ def _text_reviews(mail: DataFrame) -> DataFrame:
         & parse_datetime(F.get("lines", F.col("s") + 3)).isNotNull()
     t = t.withColumn("other", F.coalesce(other, F.lit(False))).withColumn(
         "shift", F.when(F.coalesce(extra, F.lit(False)), 1).otherwise(0))
-    rest = F.slice("lines", F.col("s") + F.col("shift") + 7, 1_000_000_000)
+    rest = F.slice("lines", F.col("s") + F.col("shift") + 7, F.size("lines"))
     prompts = F.array(*[F.lit(p) for p in PROMPTS])
     body_start = F.array_min(F.filter(
         F.transform("rest", lambda x, i: F.when((x != "") & ~F.array_contains(prompts, x), i)),
         lambda i: i.isNotNull()))
     t = t.withColumn("rest", rest).withColumn("b", body_start)
-    comment_lines = F.filter(F.slice("rest", F.coalesce(F.col("b"), F.size("rest")) + 1, 1_000_000_000),
+    comment_lines = F.filter(F.slice("rest", F.coalesce(F.col("b"), F.size("rest")) + 1, F.size("rest")),
                              lambda x: x != "")
     comment = F.nullif(F.array_join(F.when(F.col("b").isNotNull(), comment_lines), " "), F.lit(""))
     return t.select(
-        "message_id", "review_pos", "received_at", "report_date",
+        "message_id", "review_pos", "received_at", "body_hash", "report_date",
         F.get("lines", F.col("s")).alias("restaurant_address"),
         F.when(F.col("other"), "Other").otherwise("In-store").alias("order_channel"),
         F.when(~F.col("other"), parse_datetime(F.get("lines", F.col("s") + 1))).alias("transaction_datetime"),
@@ -135,7 +131,7 @@ def _score(text: Column) -> Column:
 def parse_survey_mail(mail: DataFrame) -> DataFrame:
     """One row per review found in the messages, with raw location text, typed
     times and scores, and its source (message, position)."""
-    m = mail.select("message_id", "received_at", "body",
+    m = mail.select("message_id", "received_at", "body", F.sha2("body", 256).alias("body_hash"),
                     report_date(F.col("file_name"), F.col("body")).alias("report_date"))
     m = m.filter(F.col("report_date").isNotNull())
     is_html = F.col("body").contains("<table") | F.col("body").contains("<div")
@@ -174,6 +170,14 @@ def survey_reviews(mail: DataFrame, stores: DataFrame) -> DataFrame:
     # text); they are written once so each body is parsed once.
     parsed = materialize(parse_survey_mail(mail))
     return attach_store(parsed, stores).select(
-        "message_id", "review_pos", F.col("received_at").alias("created_at"), "report_date", "pc_number",
+        "message_id", "review_pos", "body_hash", F.col("received_at").alias("created_at"), "report_date", "pc_number",
         "restaurant_address", "order_channel", "transaction_datetime", "response_datetime", "osat", "ltr",
         "accuracy", "comment")
+
+
+def unread_mail(mail: DataFrame) -> DataFrame:
+    """Messages that give no review, with the reason."""
+    dated = report_date(F.col("file_name"), F.col("body")).isNotNull()
+    return (mail.join(parse_survey_mail(mail).select("message_id"), "message_id", "left_anti")
+            .select("message_id", "received_at", "file_name",
+                    F.when(dated, "no readable review").otherwise("no report date").alias("reason")))

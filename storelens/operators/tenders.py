@@ -175,8 +175,9 @@ def gift_card_redeem_activity(tenders: DataFrame) -> DataFrame:
     """Daily and overall count, sum, min and max of gift-card-redeem rows."""
     t = tenders.filter(F.col("tender_type").ilike("%gc%redeem%")
                        | F.col("tender_type").ilike("%gift%card%redeem%"))
-    return (t.rollup("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("detail_amount").cast(MONEY_SUM).alias("amount"),
-        F.min("detail_amount").alias("min_amount"),
-        F.max("detail_amount").alias("max_amount")))
+    figures = [F.count(F.lit(1)).alias("rows"), F.sum("detail_amount").cast(MONEY_SUM).alias("amount"),
+               F.min("detail_amount").alias("min_amount"), F.max("detail_amount").alias("max_amount")]
+    # The overall row comes from an aggregation without groups, which gives a
+    # row even when nothing matches.
+    overall = t.agg(*figures).select(F.lit(None).cast("date").alias("date"), "rows", "amount", "min_amount", "max_amount")
+    return t.groupBy("date").agg(*figures).union(overall)

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import first_match, leading_pc, parse_plain_number, strip_ws
+from storelens.functions.rules import MATRIX_EXPORT_PREFIX, summary_prefixes
 from storelens.operators import ingest as ops
-from storelens.operators.survey import survey_reviews
+from storelens.operators.audit import trace_values
+from storelens.operators.drive_thru import drive_thru_sheets
+from storelens.operators.load import insert_ignore_reviews
+from storelens.operators.survey import survey_reviews, unread_mail
+from storelens.operators.write import apply_to_table, read_keyed
 from storelens.plans.feeds import feed, loaded
+from storelens.schemas import FEED_KEYS
+from storelens.session import fresh_dir
+from storelens.streaming.jobs import merge_first
 
 MANIFEST = ["file_id", "file_name", "received_at"]
+FILE_STATUS = ("file_id STRING, file_name STRING, received_at TIMESTAMP_NTZ, report_type STRING, target STRING, "
+               "rows BIGINT, status STRING")
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -64,51 +77,98 @@ def ingest_tender_sheets_by_header(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def ingest_matrix_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales, tender and labor rows of date-by-store matrix exports, in long form."""
+    """Sales, tender and labor rows of date-by-store matrix exports, in long
+    form: those landed with the daily reports and those landed for backfill."""
     cells, manifest, stores = _inputs(spark, base_dir)
+    backfill = feed(spark, base_dir, "matrix_cells")
+    manifest = manifest.select("file_id", "file_name").union(
+        backfill.select("file_id", F.lit(MATRIX_EXPORT_PREFIX)).distinct())
+    cells = cells.union(backfill)
     return ops.matrix_long(ops.matrix_export(cells, manifest, stores))
 
 
 def ingest_survey_mail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed guest reviews parsed from survey alert mail, each stored once."""
-    from storelens.operators.load import insert_ignore_reviews
-
     mail = feed(spark, base_dir, "survey_mail", ["message_id", "received_at", "file_name", "body"])
     stores = feed(spark, base_dir, "store_master", ["pc_number", "ordinal", "location"])
     return insert_ignore_reviews(None, survey_reviews(mail, stores))
 
 
+def survey_mail_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survey messages that give no review, with the reason."""
+    return unread_mail(feed(spark, base_dir, "survey_mail", ["message_id", "received_at", "file_name", "body"]))
+
+
+def ingest_drive_thru_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat timer rows from landed drive-thru timer workbooks."""
+    return drive_thru_sheets(feed(spark, base_dir, "timer_cells"))
+
+
+def check_sheet_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store blocks and missing column headers of every blocked workbook."""
+    cells, manifest, _ = _inputs(spark, base_dir)
+    return ops.header_check(cells, manifest)
+
+
 def trace_gift_card_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gift card sales per store-day across the raw summary cell, the compiled
-    summary row and the loaded sales table."""
-    from storelens.operators.audit import trace_values
-    from storelens.operators.grid import distinct_cells, sheet_cells
-    from storelens.functions.columns import first_match, leading_pc, strip_ws
-    from storelens.functions import rules
-
+    summary row and the loaded sales table, each from its first arrival."""
     cells, manifest, stores = _inputs(spark, base_dir)
-    compiled = ops.summary_sheet(cells, manifest, stores)
     files = ops.files_of_type(manifest, "Sales Mix Detail")
-    c = distinct_cells(sheet_cells(cells, files, 0))
-    metric = first_match(F.lower(strip_ws("value")), rules.summary_prefixes(), "prefix")
+    arrivals = manifest.select("file_id", F.struct("received_at", "file_id").alias("arrival"))
+    c = ops.first_sheet_cells(cells, files)
+    metric = first_match(F.lower(strip_ws("value")), summary_prefixes(), "prefix")
     gc_row = (c.filter((F.col("col") == 0) & (metric == "gift_card_sales"))
               .groupBy("file_id").agg(F.max("row").alias("row")))
-    store_cols = c.filter(F.col("row") == 1).select("file_id", "col", leading_pc("value").alias("pc_number"))
+    store_cols = (c.filter(F.col("row") == 1).select("file_id", "col", leading_pc("value").alias("pc_number"))
+                  .join(stores.select("pc_number").distinct(), "pc_number", "left_semi"))
     raw = (c.join(gc_row, ["file_id", "row"]).join(store_cols, ["file_id", "col"]).join(files, "file_id")
-           .select("pc_number", "date", "file_id", F.col("value").alias("raw_text"),
-                   ops.parse_plain_number("value").alias("raw")))
+           .select("pc_number", "date", "file_id", parse_plain_number("value").alias("raw")))
+    compiled = (ops.summary_sheet(c, manifest, stores, prepared=True)
+                .select("pc_number", "date", "file_id", F.col("gift_card_sales").alias("compiled")))
+
+    def first_arrival(rows: DataFrame, value: str) -> DataFrame:
+        return (rows.join(arrivals, "file_id").groupBy("pc_number", "date")
+                .agg(F.min_by(value, "arrival").alias(value)))
+
     sales = loaded(spark, base_dir, "sales_day", ["gift_card_sales"])
-    stages = {
-        "raw": raw.select("pc_number", "date", "raw"),
-        "compiled": compiled.select("pc_number", "date", F.col("gift_card_sales").alias("compiled")),
-        "loaded": sales.select("pc_number", "date", F.col("gift_card_sales").alias("loaded")),
-    }
+    stages = {"raw": first_arrival(raw, "raw"), "compiled": first_arrival(compiled, "compiled"),
+              "loaded": sales.select("pc_number", "date", F.col("gift_card_sales").alias("loaded"))}
     return trace_values(stages, ["pc_number", "date"], ["raw", "compiled"])
 
 
-def ingest_report_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily job status: every landed report file routed by type, flattened,
-    and either loaded (with its row count) or rejected with a reason."""
+def load_report_files(spark: SparkSession, manifest: DataFrame, cells: DataFrame, stores: DataFrame, folder: str,
+                      strict: bool = True) -> dict[str, dict[str, int]]:
+    """Load report files into the six fact tables under ``folder``, each key
+    once, and keep each file's status in ``report_files`` beside them.
+
+    A key's row comes from the file that arrived first, and within it from the
+    topmost, then leftmost entry; loading files again, or in another order,
+    gives the same tables.  Returns the rows inserted and skipped per table."""
+    tables, status = ops.route_reports(cells, manifest, stores, strict)
+    arrival, counts = F.struct("received_at", "file_id", "row", "col"), {}
+    for table, rows in tables.items():
+        change = apply_to_table(spark, f"{folder}/{table}", rows, merge_first(FEED_KEYS[table], arrival), grain="month")
+        inserted = change["after"] - change["before"]
+        counts[table] = {"inserted": inserted, "skipped": rows.count() - inserted}
+    apply_to_table(spark, f"{folder}/report_files", status, merge_first(["file_id"], "received_at"), "received_at",
+                   counts=False, grain="month")
+    return counts
+
+
+def run_load_reports(spark: SparkSession, base_dir: str, folder: str) -> dict[str, dict[str, int]]:
+    """Load all landed report files into the fact tables under ``folder``."""
     cells, manifest, stores = _inputs(spark, base_dir)
-    _, status = ops.route_reports(cells, manifest, stores)
-    return status
+    return load_report_files(spark, manifest, cells, stores, folder)
+
+
+def ingest_report_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily job: load every landed report file into the fact tables and
+    tell, per file, the rows read, the rows stored, and why a file gave none."""
+    folder = fresh_dir(spark, "facts")
+    run_load_reports(spark, base_dir, folder)
+    stored = reduce(DataFrame.union, [read_keyed(spark, f"{folder}/{t}", "file_id STRING") for t in FEED_KEYS])
+    status = read_keyed(spark, f"{folder}/report_files", FILE_STATUS)
+    return (status.join(stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("stored")), "file_id", "left")
+            .select("file_id", "file_name", "report_type", "target", "rows", F.coalesce("stored", F.lit(0)).alias("stored"),
+                    "status"))

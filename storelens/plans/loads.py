@@ -15,9 +15,11 @@ from storelens.operators import audit, load as ops
 from storelens.operators.stores import store_name_aliases as alias_audit
 from storelens.operators.calendar import bounds, max_of
 from storelens.operators.dedup import keep_first, keep_latest
-from storelens.operators.write import apply_to_table
+from storelens.operators.write import apply_to_table, export_report
+from storelens.plans.drive_thru import keyed as keyed_drive_thru_rows
 from storelens.plans.feeds import feed
-from storelens.plans.sales import SALES_MEASURES
+from storelens.plans.tenders import tender_report_export
+from storelens.schemas import REVIEW_KEY
 
 SALES_LOAD_COLUMNS = ["ingest_seq", "pc_number", "date", "store", "net_sales", "guest_count", "gift_card_sales"]
 TENDER_COLUMNS = ["ingest_seq", "pc_number", "date", "tender_type", "detail_amount"]
@@ -140,6 +142,44 @@ def run_load_sales(spark: SparkSession, base_dir: str, table_path: str) -> dict:
     return {"files": files, "rows": rows, "inserted": inserted, "skipped": rows - inserted}
 
 
+def _insert_new(spark: SparkSession, batch: DataFrame, table_path: str, key: list[str], order: str, by: str,
+                identity: list[str] | None = None) -> dict:
+    counts = apply_to_table(spark, table_path, batch, lambda t, b: ops.insert_ignore(t, b, key, order, identity), by,
+                            grain="month")
+    inserted = counts["after"] - counts["before"]
+    return {"inserted": inserted, "skipped": batch.count() - inserted}
+
+
+def run_load_drive_thru(spark: SparkSession, base_dir: str, table_path: str) -> dict:
+    """Insert the drive-thru feed's rows, each day, store and time measure
+    once, and report the conformed rows inserted and skipped."""
+    return _insert_new(spark, keyed_drive_thru_rows(spark, base_dir), table_path, ["day", "store_pc", "time_measure"],
+                       "store_pc", "day")
+
+
+def run_load_reviews(spark: SparkSession, base_dir: str, table_path: str) -> dict:
+    """Append new guest reviews to the stored ones and report the rows
+    inserted and skipped."""
+    return _insert_new(spark, feed(spark, base_dir, "guest_reviews"), table_path, REVIEW_KEY, "review_id",
+                       "response_datetime", ["review_id"])
+
+
+def run_split_reviews(spark: SparkSession, base_dir: str, valid_path: str, reject_path: str) -> dict:
+    """Write the reviews that pass the table's rules to one table and the
+    others, with the rules they fail, to another; each review once."""
+    rows = feed(spark, base_dir, "guest_reviews")
+    checked = rows.withColumn("failed", audit.failed_rules(audit.review_rules()))
+    parts = {"valid": (checked.filter(F.size("failed") == 0).drop("failed"), valid_path),
+             "rejected": (checked.filter(F.size("failed") > 0), reject_path)}
+    return {name: _insert_new(spark, part, path, ["review_id"], "review_id", "created_at")
+            for name, (part, path) in parts.items()}
+
+
+def run_export_tender_report(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the accounting report as CSV with a header."""
+    export_report(tender_report_export(spark, base_dir), path)
+
+
 def run_upsert_tenders(spark: SparkSession, batch: DataFrame, table_path: str) -> dict:
     """Upsert tender rows; only the dates of the batch are rewritten."""
     return apply_to_table(spark, table_path, batch,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import audit, reviews as ops
+from storelens.operators.calendar import bounds
 from storelens.operators.stores import resolve_locations
 from storelens.plans.feeds import feed, reviews
 
@@ -50,6 +51,19 @@ def latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.latest_reviews(reviews(spark, base_dir, ["osat", "ltr", "accuracy"]))
 
 
+def filter_guest_reviews(spark: SparkSession, base_dir: str, start=None, end=None, stores=None, min_osat: int = 1,
+                         min_ltr: int = 0, accuracy=("Yes", "No"), channels=("In-store", "Other")) -> DataFrame:
+    """Reviews that meet all conditions of the review page; by default those
+    of the latest 30 days of data."""
+    found = reviews(spark, base_dir, ["report_date", "order_channel", "osat", "ltr", "accuracy"])
+    if start is None:
+        first, last = bounds(found, "report_date")
+        start, end = F.greatest(first, F.date_sub(last, 30)), last
+    return ops.filter_reviews(found, start, end, stores, min_osat, min_ltr, accuracy, channels).select(
+        "review_id", "report_date", "pc_number", "order_channel", "response_datetime", "osat", "ltr", "accuracy",
+        "comment")
+
+
 def check_review_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stored review, the table rules it fails and whether it is valid."""
     return audit.check_constraints(feed(spark, base_dir, "guest_reviews"), audit.review_rules(), "review_id")

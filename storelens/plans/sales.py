@@ -128,6 +128,30 @@ def calendar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.calendar_coverage(feed(spark, base_dir, "sales_day", ["pc_number", "date"]))
 
 
+def sales_in_range(spark: SparkSession, base_dir: str, stores: list[str] | None = None, start=None,
+                   end=None) -> DataFrame:
+    """Loaded sales rows of chosen stores between two dates; by default all
+    stores over the latest seven days of data."""
+    columns = ["net_sales", "guest_count", "avg_check", "dd_discount"]
+    rows = loaded(spark, base_dir, "sales_day", columns).select("pc_number", "date", *columns)
+    if start is None:
+        rows = ops.default_range(rows, 6)
+        return rows if stores is None else rows.filter(F.col("pc_number").isin(stores))
+    return ops.slice_facts(rows, stores, start, end)
+
+
+def sales_restatement_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales figures that changed between a store-day's first and last delivery."""
+    return ops.restatements(feed(spark, base_dir, "sales_day",
+                                 ["pc_number", "date", "ingest_seq", "received_at", *SALES_MEASURES]), SALES_MEASURES)
+
+
+def reconcile_sales_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per store-day beside the sums of the three detail feeds."""
+    names = ["sales_day", "daypart_sales", "order_type_sales", "subcategory_sales"]
+    return ops.reconcile_feeds({name: loaded(spark, base_dir, name, ["net_sales"]) for name in names})
+
+
 def recent_sales_dates(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
     """The k latest distinct business dates with sales (a top-k report)."""
     return (feed(spark, base_dir, "sales_day", ["date"]).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import matches_any, name_key
 from storelens.functions.display import format_report
-from storelens.operators.stores import rename_stores, store_name_aliases
+from storelens.operators.stores import rename_stores, resolve_locations, store_name_aliases
 
 from tests.frames import frame
 
@@ -75,15 +75,15 @@ def test_store_name_aliases_counts(spark):
     assert out.filter(F.col("rows") <= 0).count() == 0
 
 
-def test_containment_equals_brute_force(spark):
-    from storelens.operators.stores import _containment
-
-    # Made-up location keys: short, long, equal, overlapping and unrelated.
-    store_keys = ["100001 - 1 oak st", "oak", "1 oak st", "x", "200 main st", "main"]
-    texts = ["oak", "1 oak st apt 2", "100001 - 1 oak st", "main st", "zzz", "x", "a", "st"]
-    dim = frame(spark, [(f"p{i}", i, k) for i, k in enumerate(store_keys)], "pc_number string, ordinal int, loc_key string")
-    t = frame(spark, [(f"t{i}", k) for i, k in enumerate(texts)], "text string, k string")
-    got = {(r.text, r.pc_number) for r in _containment(t, dim).collect()}
-    expected = {(f"t{i}", f"p{j}") for i, k in enumerate(texts) for j, s in enumerate(store_keys)
-                if k in s or s in k}
-    assert got == expected
+def test_locations_resolve_by_the_first_rule_that_fits(spark):
+    # Made-up stores and texts; the expected store follows the rules in turn.
+    stores = frame(spark, [("100001", 2, "100001 - 1 Oak St."), ("100002", 1, "100002 - 22 Main St"),
+                           ("100003", 3, "100003 - 1 Oak St"), ("100004", 4, None), ("100005", 5, "Depot")],
+                   "pc_number string, ordinal int, location string")
+    expected = {"100003 -  1 OAK st": "100003",          # the whole location
+                "1 oak st": "100001", "Store B - 1 Oak St": "100001",  # the address, lowest in display order
+                "oak": "100001", "the depot gate": "100005",           # part of a location, and the reverse
+                "near 22 Main St, rear": "100002",                     # the address within the text
+                "st": "100002", "nowhere": None, " ": None, None: None}
+    texts = frame(spark, [(t,) for t in [*expected, "oak"]], "location string")
+    assert {r.location: r.pc_number for r in resolve_locations(texts, stores).collect()} == expected

@@ -215,8 +215,9 @@ def test_survey_redelivery_is_stored_once(spark):
                                   ("m9", dt.datetime(2025, 3, 3, 7), "survey_2025-03-02.txt", HTML_BODY)], MAIL)
     parsed = survey.survey_reviews(mail, dims(spark))
     stored = insert_ignore_reviews(None, parsed)
-    # The review without a comment never collides, so both of its copies stay.
-    assert parsed.count() == 6 and stored.count() == 4
+    # Both deliveries have the same body, so the review without a comment is
+    # stored once too.
+    assert parsed.count() == 6 and stored.count() == 3
     kept = stored.filter(F.col("comment").isNotNull()).select("message_id").distinct().collect()
     assert [r.message_id for r in kept] == ["m1"]
     again = insert_ignore_reviews(stored, parsed)
