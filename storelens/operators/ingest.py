@@ -20,7 +20,7 @@ stores, labels, values), so they are computed once and checkpointed.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from storelens.functions.columns import (first_match, is_blank, iso_date_in, lan
                                          parse_currency, parse_day, parse_number, parse_plain_number, report_type,
                                          strip_ws, tender_sheet_label)
 from storelens.operators.grid import distinct_cells, locate_header, sheet_cells
-from storelens.session import materialize
+from storelens.session import materialize, side_by_side
 
 TYPE_OF_TABLE = {table: t for t, table in rules.REPORT_TYPES}
 
@@ -308,29 +308,32 @@ def header_check(cells: DataFrame, manifest: DataFrame, prepared: bool = False)
 
     A workbook without cells or header row has no blocks.  Valid workbooks
     have blocks and lack nothing."""
-    found = None
-    for table, expected in rules.BLOCK_HEADERS.items():
-        files = files_of_type(manifest, TYPE_OF_TABLE[table]).select("file_id")
-        c = sheet_cells(cells.filter(F.col("row") < 30), files, 0)
-        c = c if prepared else distinct_cells(c)
-        header = locate_header(c, F.lower(strip_ws("value")).rlike(rules.BLOCK_LAYOUTS[table]["header"]), 30)
-        hc = c.join(header, ["file_id", "sheet_idx"])
-        blocks = (hc.filter((F.col("row") == F.col("header_row") - 1) & (F.col("col") > F.col("label_col"))
-                            & ~is_blank("value")).select("file_id", F.col("col").alias("block")))
-        name = F.lower(strip_ws("value"))
-        for long, short in rules.HEADER_WORDS:
-            name = F.regexp_replace(name, rf"\b{long}\b", short)
-        names = hc.filter(F.col("row") == F.col("header_row")).select("file_id", "col", name.alias("name"))
-        wanted = blocks.select("file_id", "block", F.posexplode(F.array(*map(F.lit, expected))).alias("i", "wanted"))
-        lacks = F.when(~F.coalesce(F.col("name") == F.lower("wanted"), F.lit(False)), F.col("wanted"))
-        per_file = (wanted.withColumn("col", F.col("block") + F.col("i")).join(names, ["file_id", "col"], "left")
-                    .groupBy("file_id").agg(F.count_distinct("block").cast("int").alias("blocks"),
-                                            F.sort_array(F.collect_set(lacks)).alias("missing")))
-        checked = files.join(per_file, "file_id", "left").select(
-            "file_id", F.lit(TYPE_OF_TABLE[table]).alias("report_type"), F.coalesce("blocks", F.lit(0)).alias("blocks"),
-            F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
-        found = checked if found is None else found.unionByName(checked)
-    return found.withColumn("valid", (F.col("blocks") > 0) & (F.size("missing") == 0))
+    layouts = F.array_compact(F.array(*[
+        F.when(F.col("file_name").contains(TYPE_OF_TABLE[table]), F.struct(
+            F.lit(TYPE_OF_TABLE[table]).alias("report_type"), F.lit(rules.BLOCK_LAYOUTS[table]["header"]).alias("label"),
+            F.array(*map(F.lit, expected)).alias("expected")))
+        for table, expected in rules.BLOCK_HEADERS.items()]))
+    files = manifest.filter(~F.col("file_name").contains("_copy")).select("file_id", F.inline(layouts))
+    key = ["file_id", "report_type"]
+    c = sheet_cells(cells.filter(F.col("row") < 30), files, 0)
+    c = c if prepared else distinct_cells(c)
+    c = c.select("file_id", "row", "col", F.lower(strip_ws("value")).alias("name")).join(files, "file_id")
+    header = c.filter(F.rlike("name", F.col("label"))).groupBy(*key).agg(F.min(F.struct("row", "col")).alias("header"))
+    c = c.join(header, key)
+    blocks = c.filter((F.col("row") == F.col("header.row") - 1) & (F.col("col") > F.col("header.col")) & (F.col("name") != ""))
+    wanted = (blocks.select(*key, F.col("col").alias("block"), F.posexplode("expected").alias("i", "wanted"))
+              .withColumn("col", F.col("block") + F.col("i")))
+    name = F.col("name")
+    for long, short in rules.HEADER_WORDS:
+        name = F.regexp_replace(name, rf"\b{long}\b", short)
+    names = c.filter(F.col("row") == F.col("header.row")).select(*key, "col", name.alias("name"))
+    lacks = F.when(~F.coalesce(F.col("name") == F.lower("wanted"), F.lit(False)), F.col("wanted"))
+    found = (wanted.join(names, [*key, "col"], "left").groupBy(*key)
+             .agg(F.count_distinct("block").cast("int").alias("blocks"), F.sort_array(F.collect_set(lacks)).alias("missing")))
+    return (files.join(found, key, "left")
+            .select(*key, F.coalesce("blocks", F.lit(0)).alias("blocks"),
+                    F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
+            .withColumn("valid", (F.col("blocks") > 0) & (F.size("missing") == 0)))
 
 
 def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
@@ -358,8 +361,9 @@ def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
         tables[table] = tables[table].unionByName(rows, allowMissingColumns=True).fillna(0, ["row", "col"])
     arrivals = manifest.select("file_id", "received_at",
                                landed_business_date("file_name", "received_at").alias("landed_date"))
-    tables = {t: materialize(rows.join(arrivals, "file_id").withColumn("date", F.coalesce("date", "landed_date"))
-                             .drop("landed_date")) for t, rows in tables.items()}
+    dated = [rows.join(arrivals, "file_id").withColumn("date", F.coalesce("date", "landed_date")).drop("landed_date")
+             for rows in tables.values()]
+    tables = dict(zip(tables, side_by_side(cells.sparkSession, (partial(materialize, rows) for rows in dated))))
 
     counts = reduce(DataFrame.union, [rows.select("file_id") for rows in tables.values()]).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from storelens.operators.survey import survey_reviews, unread_mail
 from storelens.operators.write import apply_to_table, read_keyed
 from storelens.plans.feeds import feed, loaded
 from storelens.schemas import FEED_KEYS
-from storelens.session import fresh_dir
+from storelens.session import fresh_dir, side_by_side
 from storelens.streaming.jobs import merge_first
 
 MANIFEST = ["file_id", "file_name", "received_at"]
@@ -146,11 +146,15 @@ def load_report_files(spark: SparkSession, manifest: DataFrame, cells: DataFrame
     topmost, then leftmost entry; loading files again, or in another order,
     gives the same tables.  Returns the rows inserted and skipped per table."""
     tables, status = ops.route_reports(cells, manifest, stores, strict)
-    arrival, counts = F.struct("received_at", "file_id", "row", "col"), {}
-    for table, rows in tables.items():
-        change = apply_to_table(spark, f"{folder}/{table}", rows, merge_first(FEED_KEYS[table], arrival), grain="month")
+    arrival = F.struct("received_at", "file_id", "row", "col")
+
+    def load(table: str) -> dict[str, int]:
+        change = apply_to_table(spark, f"{folder}/{table}", tables[table], merge_first(FEED_KEYS[table], arrival),
+                                grain="month")
         inserted = change["after"] - change["before"]
-        counts[table] = {"inserted": inserted, "skipped": rows.count() - inserted}
+        return {"inserted": inserted, "skipped": tables[table].count() - inserted}
+
+    counts = dict(zip(tables, side_by_side(spark, (partial(load, table) for table in tables))))
     apply_to_table(spark, f"{folder}/report_files", status, merge_first(["file_id"], "received_at"), "received_at",
                    counts=False, grain="month")
     return counts

@@ -7,9 +7,15 @@ create sessions themselves, they take the one they are given.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -72,12 +78,23 @@ def materialize(df: DataFrame) -> DataFrame:
     spellings of a text column, the de-duplicated cells of a sheet): every
     later use reads the written table instead of re-deriving it, and a lost
     executor does not send the job back to the source scan.  The folder is
-    removed when the session's JVM ends.  A written table rather than ``DataFrame.checkpoint``: the latter computes the plan twice
-    (once to count, once to save) unless it is also cached, and stores rows
-    instead of columns."""
+    removed when the session's JVM ends.
+
+    A written table rather than ``DataFrame.checkpoint``: the latter computes
+    the plan twice (once to count, once to save) unless it is also cached, and
+    stores rows instead of columns."""
     spark = df.sparkSession
     path = fresh_dir(spark, "materialized")
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
+    """Run functions that start Spark jobs independent of each other at the
+    same time, and return their results in order.  Small jobs then share the
+    cluster instead of each waiting for the last task of the one before."""
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        return [started.result() for started in [pool.submit(in_thread(job)) for job in jobs]]
