@@ -69,7 +69,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s.by_pattern)
     return found.withColumn("base", base).select(
-        "doc_id", *map(count, personal_data.KINDS), F.sha2(places("base").cast("binary"), 256).alias("base_sha256"), places("spans").alias("spans"))
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(places("base").cast("binary"), 256).alias("base_sha256"),
+        places("spans").alias("spans"))
 
 
 def edit_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
