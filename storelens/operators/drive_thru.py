@@ -46,10 +46,6 @@ def dedup_drive_thru(conformed: DataFrame) -> DataFrame:
     return conformed.groupBy(*key).agg(best).select(*key, *[F.col(f"b.{m}").alias(m) for m in MEASURES])
 
 
-def keyed_drive_thru(rows: DataFrame) -> DataFrame:
-    return dedup_drive_thru(conform_drive_thru(rows))
-
-
 def weighted(x: str, mask: Column | None = None) -> tuple[Column, Column]:
     """(sum of x * cars over rows with x, sum of cars over all rows)."""
     cars = F.col("total_cars")
@@ -80,18 +76,21 @@ def drive_thru_store_averages(keyed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def drive_thru_scorecard(keyed: DataFrame) -> DataFrame:
+def drive_thru_scorecard(conformed: DataFrame) -> DataFrame:
     """Cars and car-weighted service and lane times per store for week, month,
-    quarter and year to date against the previous period, with % change."""
-    as_of = max_of(keyed, "day")
+    quarter and year to date against the previous period, with % change.
+
+    The figures are those of the keyed rows; the last day and the stores are
+    the same in the conformed rows, which are cheaper to read."""
+    as_of = max_of(conformed, "day")
 
     def aggs(m: Column) -> dict[str, Column]:
         return {"cars": F.coalesce(F.sum(F.when(m, F.col("total_cars"))), F.lit(0)).cast("bigint"),
                 "service": weighted_mean("service", m),
                 "lane_total": weighted_mean("lane_total", m)}
 
-    res = per_period(keyed.select("day", "store_pc", *MEASURES), as_of, ["store_pc"], aggs, date_col="day",
-                     all_groups=keyed)
+    res = per_period(dedup_drive_thru(conformed).select("day", "store_pc", *MEASURES), as_of, ["store_pc"], aggs, date_col="day",
+                     all_groups=conformed)
     z = F.lit(0).cast("bigint")
     cars, prev_cars = F.coalesce("cars", z), F.coalesce("prev_cars", z)
     return res.select(

@@ -192,31 +192,33 @@ def cash_matrix(sales: DataFrame) -> DataFrame:
 
 
 # --- period to date ---------------------------------------------------------
+# ``store_days`` has the stores and dates of ``sales``.  Given the feed as
+# delivered, finding the last date and the stores needs no de-duplication.
 
-def labor_pct_to_date(labor: DataFrame, sales: DataFrame) -> DataFrame:
+def labor_pct_to_date(labor: DataFrame, sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """100 x labor pay / net sales per store and period to date."""
-    as_of = max_of(sales, "date")
+    as_of = max_of(store_days, "date")
     pay = per_period(labor.select("pc_number", "date", "total_pay"), as_of, ["pc_number"],
                      lambda m: {"pay": F.sum(F.when(m, F.col("total_pay")))}, with_previous=False)
     net = per_period(sales.select("pc_number", "date", "net_sales"), as_of, ["pc_number"],
                      lambda m: {"net": F.sum(F.when(m, F.col("net_sales")))}, with_previous=False,
-                     all_groups=sales)
+                     all_groups=store_days)
     joined = net.join(pay, ["pc_number", "period"], "left")
     return joined.select("pc_number", "period",
                          percent_of("pay", "net").alias("labor_pct"))
 
 
-def growth_to_date(sales: DataFrame) -> DataFrame:
+def growth_to_date(sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """% change of net sales and guests, period to date against the whole
     previous period; NULL unless the previous sum is above 0."""
-    as_of = max_of(sales, "date")
+    as_of = max_of(store_days, "date")
 
     def aggs(m: Column) -> dict[str, Column]:
         return {"net": F.coalesce(F.sum(F.when(m, F.col("net_sales"))), F.lit(0)),
                 "guests": F.coalesce(F.sum(F.when(m, F.col("guest_count"))), F.lit(0))}
 
     res = per_period(sales.select("pc_number", "date", "net_sales", "guest_count"), as_of,
-                     ["pc_number"], aggs, all_groups=sales)
+                     ["pc_number"], aggs, all_groups=store_days)
     z = F.lit(0)
     net, prev_net = F.coalesce("net", z), F.coalesce("prev_net", z)
     g, prev_g = F.coalesce("guests", z), F.coalesce("prev_guests", z)
@@ -225,12 +227,13 @@ def growth_to_date(sales: DataFrame) -> DataFrame:
                       F.when(prev_g > 0, percent_change(g, prev_g)).alias("guest_change"))
 
 
-def voids_refunds_to_date(sales: DataFrame) -> DataFrame:
-    as_of = max_of(sales, "date")
+def voids_refunds_to_date(sales: DataFrame, store_days: DataFrame) -> DataFrame:
+    """Void counts and refund totals per store and period to date."""
+    as_of = max_of(store_days, "date")
     res = per_period(sales.select("pc_number", "date", "void_qty", "refund"), as_of, ["pc_number"],
                      lambda m: {"void_qty": F.sum(F.when(m, F.col("void_qty"))).cast("bigint"),
                                 "refund": F.sum(F.when(m, F.col("refund"))).cast(MONEY_SUM)},
-                     with_previous=False, all_groups=sales)
+                     with_previous=False, all_groups=store_days)
     return res.select("pc_number", "period", "void_qty", "refund")
 
 

@@ -10,8 +10,12 @@ from storelens.plans.feeds import feed
 FLAT = ["file_id", "day", "store", "time_measure", *ops.MEASURES]
 
 
+def conformed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.conform_drive_thru(feed(spark, base_dir, "drive_thru_times", FLAT))
+
+
 def keyed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.keyed_drive_thru(feed(spark, base_dir, "drive_thru_times", FLAT))
+    return ops.dedup_drive_thru(conformed(spark, base_dir))
 
 
 def load_drive_thru(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,4 +40,4 @@ def drive_thru_store_averages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drive_thru_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store week, month, quarter and year to date against the previous period."""
-    return ops.drive_thru_scorecard(keyed(spark, base_dir))
+    return ops.drive_thru_scorecard(conformed(spark, base_dir))

@@ -101,21 +101,28 @@ def cash_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.cash_matrix(loaded(spark, base_dir, "sales_day", ["cash_in", "paid_in", "paid_out"]))
 
 
+def store_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stores and dates of the sales feed, as often as delivered."""
+    return feed(spark, base_dir, "sales_day", ["pc_number", "date"])
+
+
 def labor_pct_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labor cost as a percent of net sales per store, period to date."""
     labor = loaded(spark, base_dir, "labor_lines", ["total_pay"])
     sales = loaded(spark, base_dir, "sales_day", ["net_sales"])
-    return ops.labor_pct_to_date(labor, sales)
+    return ops.labor_pct_to_date(labor, sales, store_days(spark, base_dir))
 
 
 def growth_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales and guest growth per store against the previous period."""
-    return ops.growth_to_date(loaded(spark, base_dir, "sales_day", ["net_sales", "guest_count"]))
+    sales = loaded(spark, base_dir, "sales_day", ["net_sales", "guest_count"])
+    return ops.growth_to_date(sales, store_days(spark, base_dir))
 
 
 def voids_refunds_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Void counts and refunds per store, period to date."""
-    return ops.voids_refunds_to_date(loaded(spark, base_dir, "sales_day", ["void_qty", "refund"]))
+    sales = loaded(spark, base_dir, "sales_day", ["void_qty", "refund"])
+    return ops.voids_refunds_to_date(sales, store_days(spark, base_dir))
 
 
 def missing_sales_dates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def test_period_bounds(spark):
 def test_growth_uses_whole_previous_period(spark):
     rows = [("A", D(2024, 4, 10), 200, 20), ("A", D(2024, 2, 10), 100, 10), ("A", D(2024, 5, 15), 100, 10)]
     df = frame(spark, rows, "pc_number string, date date, net_sales decimal(18,2), guest_count bigint")
-    out = {r.period: r for r in sales.growth_to_date(df).collect()}
+    out = {r.period: r for r in sales.growth_to_date(df, df).collect()}
     assert out["quarter"].sales_change == 200.0  # 300 this quarter against 100 in the whole first quarter
     assert out["month"].sales_change == -50.0     # 100 against 200 in April
     assert out["week"].sales_change is None       # nothing the week before
