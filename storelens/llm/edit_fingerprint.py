@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.linking import connected_components
+from storelens.llm.linking import connected_components, links_within_buckets
 from storelens.session import materialize
 
 PLACES, SYMBOLS, SEED = 128, 15, 11
@@ -112,31 +112,54 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             .mapInArrow(read, "doc_id long, fingerprint string"))
 
 
-def similar_documents(docs: DataFrame, least: float = 0.8, band: int = 8) -> DataFrame:
+def links_among(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """Links that join what all pairs alike in a share ``least`` would join,
+    within each bucket of ``rows`` (``bucket``, ``fingerprint``, ``node``,
+    sorted by bucket): each document reached looks only among those not
+    reached yet."""
+    bucket, node = rows["bucket"].to_numpy(), rows["node"].to_numpy()
+    a, b = [node[:0]], [node[:0]]
+    edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
+    for start, end in zip(edges, edges[1:]):
+        if end - start < 2:
+            continue
+        marks, own = as_marks(rows["fingerprint"].slice(start, end - start)), node[start:end]
+        left = np.arange(end - start)
+        while len(left) > 1:
+            queue, left = [left[0]], left[1:]
+            while queue and len(left):
+                at = queue.pop()
+                alike = likeness(marks[at], marks[left]) >= least
+                a.append(np.full(alike.sum(), own[at]))
+                b.append(own[left[alike]])
+                queue.extend(left[alike])
+                left = left[~alike]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8, band: int = 8, crowd: int = 10_000) -> DataFrame:
     """Group the documents whose fingerprints are alike in a share ``least``
-    of their places, as ``doc_id`` and ``component_id`` (the smallest of the
-    group).
+    of their places, directly or through others, as ``doc_id`` and
+    ``component_id`` (the smallest of the group), for every row.
 
     Bit-sampled banding: fingerprints that agree in all of ``band``
-    neighbouring places are compared with the lowest one of that band, and a
-    pair is linked if it proves alike.
+    neighbouring places meet there and are compared in full.  Of two that are
+    just ``least`` alike, about one pair in twenty shares no band.  Equal texts
+    are compared once; NULL and empty texts form one group; rows without a
+    ``doc_id`` have no group; other columns are ignored.
     """
     marked = materialize(fingerprint_documents(docs))
     nodes = materialize(marked.filter("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    bands = nodes.select("node", "fingerprint", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("fingerprint", i + 1, band)) for i in range(0, PLACES, band)])).alias("band"))
-    first = bands.groupBy("band").agg(F.min_by("fingerprint", "node").alias("other"), F.min("node").alias("b"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = likeness(as_marks(batch["fingerprint"]), as_marks(batch["other"])) >= least
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
-
-    pairs = (bands.join(first, "band").filter("node <> b")
-             .select(F.col("node").alias("a"), "b", "fingerprint", "other").mapInArrow(verify, "a long, b long"))
-    named = (nodes.join(connected_components(pairs), "node", "left")
+    # Places left empty by short texts say nothing about likeness.
+    bands = F.array_compact(F.array(*[
+        F.when(own != "0" * band, F.xxhash64(F.lit(i), own))
+        for i in range(0, PLACES, band) for own in [F.substring("fingerprint", i + 1, band)]]))
+    links = links_within_buckets(nodes.select("node", "fingerprint", F.explode(bands).alias("bucket")),
+                                 lambda rows: links_among(rows, least), crowd)
+    named = (nodes.join(connected_components(links), "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return marked.join(named, "fingerprint", "left").select("doc_id", "component_id")
+    return (marked.join(named, "fingerprint", "left")
+            .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
 COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

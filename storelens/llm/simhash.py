@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.linking import connected_components
+from storelens.llm.linking import connected_components, links_within_buckets
 from storelens.llm.texts import utf8
 from storelens.session import materialize
 
@@ -99,66 +99,41 @@ def links_in_bucket(prints: np.ndarray, table: np.ndarray, max_bits: int) -> Ite
                 left = np.delete(left, hits)
 
 
-def bucket_links(batches: Iterator[pa.RecordBatch], max_bits: int, few: int = 16) -> Iterator[pa.RecordBatch]:
-    """Links among rows (``bucket``, ``fingerprint``, ``node``) that come
-    sorted by bucket; a bucket may go on in the next batch."""
-
-    def among(bucket: np.ndarray, prints: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        sizes = np.diff(np.r_[starts, len(bucket)])
-        shared = np.repeat(sizes > 1, sizes)
-        table = np.zeros((len(bucket), len(REFERENCES)), np.int8)
-        table[shared] = _apart(prints[shared, None], REFERENCES)
-        a, b = [], []
-        small = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= few), sizes))
-        for step in range(1, few):
-            one, two = small[:-step], small[step:]
-            same = bucket[one] == bucket[two]
-            one, two = one[same], two[same]
-            near = _near(prints, table, one, two, max_bits)
-            a.append(node[one[near]])
-            b.append(node[two[near]])
-        for start, size in zip(starts[sizes > few], sizes[sizes > few]):
-            part = slice(start, start + size)
-            for one, two in links_in_bucket(prints[part], table[part], max_bits):
-                a.append(np.full(len(two), node[part][one]))
-                b.append(node[part][two])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
-
-    held = [np.empty(0, t) for t in (np.int64, np.uint64, np.int64)]
-    for batch in batches:
-        rows = [batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64), batch["node"].to_numpy()]
-        held = [np.concatenate(x) for x in zip(held, rows)]
-        if len(held[0]) and held[0][0] != held[0][-1]:
-            last = np.searchsorted(held[0], held[0][-1])
-            yield among(*(x[:last] for x in held))
-            held = [x[last:] for x in held]
-    yield among(*held)
+def bucket_links(rows: pa.Table, max_bits: int, few: int = 16) -> pa.RecordBatch:
+    """Links among rows (``bucket``, ``fingerprint``, ``node``) sorted by
+    bucket."""
+    bucket, prints, node = (rows[c].to_numpy() for c in ("bucket", "fingerprint", "node"))
+    prints = prints.view(np.uint64)
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    sizes = np.diff(np.r_[starts, len(bucket)])
+    shared = np.repeat(sizes > 1, sizes)
+    table = np.zeros((len(bucket), len(REFERENCES)), np.int8)
+    table[shared] = _apart(prints[shared, None], REFERENCES)
+    a, b = [], []
+    small = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= few), sizes))
+    for step in range(1, few):
+        one, two = small[:-step], small[step:]
+        same = bucket[one] == bucket[two]
+        one, two = one[same], two[same]
+        near = _near(prints, table, one, two, max_bits)
+        a.append(node[one[near]])
+        b.append(node[two[near]])
+    for start, size in zip(starts[sizes > few], sizes[sizes > few]):
+        part = slice(start, start + size)
+        for one, two in links_in_bucket(prints[part], table[part], max_bits):
+            a.append(np.full(len(two), node[part][one]))
+            b.append(node[part][two])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
 
 
 def near_links(nodes: DataFrame, max_bits: int, crowd: int = 50_000) -> DataFrame:
     """Links (``a``, ``b``) that join the ``nodes`` (``node``,
     ``fingerprint``, no fingerprint twice) as all pairs within ``max_bits``
-    would.
-
-    A bucket with more than ``crowd`` fingerprints is dealt into parts, and
-    each two parts are searched together by a task of their own.
-    """
+    would."""
     buckets = nodes.select("node", "fingerprint", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")))
         for i, mask in enumerate(block_masks(max_bits))])).alias("bucket"))
-    crowded = materialize(buckets.groupBy("bucket").count().filter(F.col("count") > crowd)
-                          .select("bucket", F.ceil(F.col("count") / crowd).alias("parts")))
-    if not crowded.isEmpty():
-        part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-        buckets = (buckets.join(crowded, "bucket", "left")
-                   .select("node", "fingerprint", "bucket", part.alias("part"),
-                           F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("other"))
-                   .select("node", "fingerprint",
-                           F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
-                           .alias("bucket")))
-    return (buckets.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(lambda batches: bucket_links(batches, max_bits), "a long, b long"))
+    return links_within_buckets(buckets, lambda rows: bucket_links(rows, max_bits), crowd)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -55,3 +55,24 @@ def test_similar_documents_are_grouped(make_docs):
     texts += [t[:700] + "!" + t[700:] for t in texts[:10]] + [texts[0]]
     groups = {r.doc_id: r.component_id for r in similar_documents(make_docs(texts)).collect()}
     assert groups == {**{i: i for i in range(20)}, **{20 + i: i for i in range(10)}, 30: 0}
+
+
+def test_chains_of_edits_join_as_all_pairs_do(make_docs):
+    draw = np.random.default_rng(12)
+    texts = ["", None, "a", "b"]
+    for _ in range(4):
+        text = some_text(draw, 1500)
+        for at in range(100, 1500, 100):  # each text is near the one before, not the first
+            texts.append(text)
+            text = text[:at] + some_text(draw, 30) + text[at + 30:]
+    marks = fingerprints([t or "" for t in texts])
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if likeness(marks[i], marks[j]) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) < len(texts) / 2
+    for crowd in (10_000, 3):  # with all in one task, and with crowded buckets dealt out
+        found = similar_documents(make_docs(texts), crowd=crowd).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
