@@ -24,8 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take lines that ten or more documents hold out of all of them."""
-    kept = line_dedup.drop_repeated_lines(docs).select(docs.columns)
+    """Take lines that ten or more documents hold out of all but the first,
+    so a text with many copies stays whole in one of them."""
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 

@@ -34,3 +34,10 @@ def test_one_document_of_each_group_stays(spark, make_docs):
     docs = make_docs([words, words, words.replace("w9 ", "v "), "something else altogether here"])
     found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in found.collect()) == [0, 3]
+
+
+def test_a_text_with_many_copies_stays_once(spark, make_docs):
+    text = "\n".join(f"line {i} of a text that is found all over the place" for i in range(20))
+    docs = make_docs(["a text of its own", *[text] * 12])
+    found = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.drop_common_lines(spark, docs, ""), "")
+    assert [r.doc_id for r in found.collect() if r.text == text] == [1]
