@@ -53,6 +53,16 @@ sponsor sponsored subscribe toolbar widget complementary contentinfo search aler
 LONG_WORDS, STOP_SHARE, LINK_SHARE = 10, 0.2, 0.5
 
 
+class Surroundings:
+    """An element whose class or id names say that it surrounds an article.
+    One that holds an article is the layout around it and is not left out."""
+
+    __slots__ = ("outer", "holds_article")
+
+    def __init__(self, outer: Surroundings | None):
+        self.outer, self.holds_article = outer, False
+
+
 @dataclass
 class Block:
     """Consecutive text without a block-level tag in between."""
@@ -77,32 +87,38 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is left out whatever it holds, and whether its class
+    or id names leave it out unless it holds an article."""
     if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or LEFT_OUT_NAMES & set(re.split(r"[^a-z]+", "".join(values).lower())):
-            return True
-    return False
-
-
-def blocks(page: str) -> Iterator[Block]:
+        return True, False
+    named = False
+    if attributes and tag not in ("html", "body", "main"):
+        for name, *values in ATTRIBUTE.findall(attributes):
+            name = name.lower()
+            if name == "hidden" or LEFT_OUT_NAMES & set(re.split(r"[^a-z]+", "".join(values).lower())):
+                if name not in ("class", "id"):
+                    return True, False
+                named = tag not in ARTICLE
+    return False, named
+
+
+def blocks(page: str) -> list[Block]:
     """The blocks of a page that markup doesn't leave out, in page order."""
-    stack: list[tuple[str, bool, int]] = []  # open elements: tag, left out, article
+    stack: list[tuple[str, bool, int, Surroundings | None]] = []  # open elements: tag, left out, article, within
     still_open: Counter = Counter()
+    found_blocks: list[Block] = []
+    texts: list[tuple[Block, str, bool, Surroundings | None]] = []  # with whether it is linked
     articles, at, block = 0, 0, None
     while at < len(page):
         found = MARKUP.search(page, at)
         text = page[at:found.start() if found else len(page)]
-        out, article = stack[-1][1:] if stack else (False, 0)
+        out, article, within = stack[-1][1:] if stack else (False, 0, None)
         if text and not out:
             if block is None:
                 block = Block(article, still_open["li"] > 0)
-            block.parts.append(text)
-            if still_open["a"]:
-                block.linked += len(text)
+                found_blocks.append(block)
+            texts.append((block, text, still_open["a"] > 0, within))
         if not found:
             break
         at = found.end()
@@ -110,9 +126,8 @@ def blocks(page: str) -> Iterator[Block]:
         if not tag:
             continue
         if tag in ("br", "td", "th") and block:
-            block.parts.append(" ")
+            texts.append((block, " ", False, None))
         elif block and tag not in INLINE and tag not in NO_CONTENT and tag not in NOT_TEXT:
-            yield block
             block = None
         if tag in NO_CONTENT:
             continue
@@ -132,13 +147,25 @@ def blocks(page: str) -> Iterator[Block]:
             if tag in ARTICLE and not article and not out:
                 articles += 1
                 article = articles
-            stack.append((tag, out or _left_out(tag, found["attributes"] or "", article > 0), article))
+            left_out, named = _left_out(tag, found["attributes"] or "", article > 0)
+            out = out or left_out
+            if tag in ARTICLE and not out:
+                outer = within
+                while outer and not outer.holds_article:
+                    outer.holds_article = True
+                    outer = outer.outer
+            stack.append((tag, out, article, Surroundings(within) if named else within))
             still_open[tag] += 1
-    if block:
-        yield block
+    for block, text, linked, within in texts:
+        # What holds an article makes all around it hold one, so the innermost decides.
+        if not within or within.holds_article:
+            block.parts.append(text)
+            if linked:
+                block.linked += len(text)
+    return found_blocks
 
 
-def _inline_top(stack: list[tuple[str, bool, int]]) -> Iterator[tuple[str, bool, int]]:
+def _inline_top(stack: list[tuple]) -> Iterator[tuple]:
     for element in reversed(stack):
         if element[0] not in INLINE:
             return

@@ -17,6 +17,18 @@ def test_article_without_its_surroundings():
     assert main_text(page) == f"A title\n\nBold & plain text\n\nNo.\n\n{SENTENCE}\n\ncafé €5"
 
 
+def test_names_do_not_leave_out_what_holds_an_article():
+    beside = f'<div class="sidebar"><p>{SENTENCE}</p></div>'
+    article = f"<article><p>{SENTENCE}</p><p>Yes.</p></article>"
+    for page in (f'<div class="has-sidebar">{beside}{article}</div>',
+                 f'<div id="search"><div class="social notice"><section>{article}</section></div>{beside}</div>',
+                 f'<div class="has-sidebar">{beside}<main class="x"><p>{SENTENCE}</p><p>Yes.</p></main></div>',
+                 f'<main><div class="with-comments">{article}</div>{beside}</main>',
+                 article.replace("<article>", '<article class="post comments-open">')):
+        assert main_text(page) == f"{SENTENCE}\n\nYes."
+    assert main_text(f'<div role="complementary">{article}</div><div hidden>{article}</div>{beside}') == ""
+
+
 def test_rules_decide_where_markup_does_not():
     page = (f"<div>Home</div><div><a href=1>One link</a> <a href=2>another link</a></div><div>{SENTENCE}</div>"
             f"<div>Yes.</div><div>{SENTENCE}</div><div><a href=3>More links of this site</a></div><div>Imprint</div>")
