@@ -6,6 +6,10 @@ of rules.  First, long blocks rich in stop words are main text, and blocks
 made of links are not.  Then each block that was too short to tell, or has
 no known stop words, inherits the label of the nearest decided one.  The
 borders of an article count as main text, those of the page do not.
+
+Stop words are known for a few languages.  Where most of the long text of a
+page is poor in them, the page is in another language, and its long blocks
+are main text by their length and few links alone.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +55,11 @@ footer menu modal nav navbar navigation newsletter notice popup promo related re
 sponsor sponsored subscribe toolbar widget complementary contentinfo search alert
 """.split())
 
-LONG_WORDS, STOP_SHARE, LINK_SHARE = 10, 0.2, 0.5
+# Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+LONG_WORDS, LONG_UNSPACED, STOP_SHARE, LINK_SHARE = 10, 20, 0.2, 0.5
 
 
 class Surroundings:
@@ -72,20 +81,30 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0  # characters within links
 
-    def label(self) -> bool | None:
+    def label(self, known_language: bool) -> bool | None:
         """Main text or not, None if it can't be told from the block alone."""
-        words = self.text.split()
-        if self.linked > LINK_SHARE * len(self.text):
+        if self.is_linked:
             return False if self.in_list or not self.article else None
-        if len(words) < LONG_WORDS:
-            return None
-        stops = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words)
-        return True if stops >= STOP_SHARE * len(words) else None
+        return True if self.is_long and (self.has_stop_words or not known_language) else None
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
+    @property
+    def is_linked(self) -> bool:
+        return self.linked > LINK_SHARE * len(self.text)
+
+    @cached_property
+    def is_long(self) -> bool:
+        return (self.text.count(" ") + 1 >= LONG_WORDS
+                or not self.text.isascii() and len(UNSPACED.findall(self.text)) >= LONG_UNSPACED)
+
+    @cached_property
+    def has_stop_words(self) -> bool:
+        words = self.text.split()
+        return sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+
 
 def _left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element is left out whatever it holds, and whether its class
@@ -185,14 +204,21 @@ def spread_labels(labels: list[bool | None], borders: bool) -> list[bool]:
     return [a if m < n or m == n and a == borders else b for (m, a), (n, b) in both]
 
 
+def in_known_language(found: list[Block]) -> bool:
+    """Whether at least half of the long text outside links has stop words."""
+    long = [b for b in found if b.is_long and not b.is_linked]
+    return 2 * sum(len(b.text) for b in long if b.has_stop_words) >= sum(len(b.text) for b in long)
+
+
 def main_text(page: str) -> str:
     found = [b for b in blocks(page) if b.text]
     if any(b.article for b in found):
         found = [b for b in found if b.article]
+    known = in_known_language(found)
     kept = []
     for number in dict.fromkeys(b.article for b in found):
         own = [b for b in found if b.article == number]
-        labels = spread_labels([b.label() for b in own], borders=number > 0)
+        labels = spread_labels([b.label(known) for b in own], borders=number > 0)
         kept += [b.text for b, keep in zip(own, labels) if keep]
     return "\n\n".join(kept)
 

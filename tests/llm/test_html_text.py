@@ -35,6 +35,19 @@ def test_rules_decide_where_markup_does_not():
     assert main_text(page) == f"{SENTENCE}\n\nYes.\n\n{SENTENCE}"
 
 
+def test_other_languages_are_decided_by_length():
+    russian = "Старый дом стоял на холме над рекой, и его было видно из каждого окна деревни."
+    chinese = "山上有一座老房子，村里每一扇窗户都能看见它，河水从山下慢慢流过。"
+    polish = "Stary dom stał nad rzeką i widać go było z każdego okna we wsi pod lasem."
+    for text in (russian, chinese, polish):
+        page = (f"<div><a href=1>{text}</a></div><div>Menu</div><div><p>{text}</p><p>1.</p><p>{text}</p>"
+                f"<p>{text}</p></div><div>Menu</div><div><a href=2>{text}</a></div>")
+        assert main_text(page) == f"{text}\n\n1.\n\n{text}\n\n{text}"
+        assert main_text(f"{page}<div>2027</div><div>{SENTENCE}</div>").count(text) == 3
+        links = "<ul><li><a href=1>One</a></li></ul>" * 3
+        assert text in main_text(f"<article>{links}<p>{text}</p>{links}</article>")
+
+
 def test_broken_and_odd_pages(spark):
     assert main_text("<article><p>cut &am") == "cut &am"
     assert main_text("<article><p>text<foo") == "text"
