@@ -137,22 +137,35 @@ def links_among(rows: pa.Table, least: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
 
 
-def similar_documents(docs: DataFrame, least: float = 0.8, band: int = 8, crowd: int = 10_000) -> DataFrame:
+def band_length(least: float) -> int:
+    """The longest bands of which two fingerprints alike in a share ``least``
+    (above 0) always have an equal one that is not empty.
+
+    The places that either text fills lie in at least ``filled / length``
+    bands, so one band is equal if fewer places than that differ.
+    """
+    differing = {filled: max(d for d in range(filled + 1) if (filled - d) / filled >= least)
+                 for filled in range(1, PLACES + 1)}
+    return max(n for n in range(1, PLACES + 1) if all(d * n < filled for filled, d in differing.items()))
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8, crowd: int = 10_000) -> DataFrame:
     """Group the documents whose fingerprints are alike in a share ``least``
     of their places, directly or through others, as ``doc_id`` and
     ``component_id`` (the smallest of the group), for every row.
 
-    Bit-sampled banding: fingerprints that agree in all of ``band``
-    neighbouring places meet there and are compared in full.  Of two that are
-    just ``least`` alike, about one pair in twenty shares no band.  Equal texts
+    Bit-sampled banding: fingerprints that agree in a band of neighbouring
+    places meet there and are compared in full.  Bands are so short that any
+    two that are ``least`` alike share one, so no link is lost.  Equal texts
     are compared once; NULL and empty texts form one group; rows without a
     ``doc_id`` have no group; other columns are ignored.
     """
+    band = band_length(least)
     marked = materialize(fingerprint_documents(docs))
     nodes = materialize(marked.filter("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     # Places left empty by short texts say nothing about likeness.
     bands = F.array_compact(F.array(*[
-        F.when(own != "0" * band, F.xxhash64(F.lit(i), own))
+        F.when(own != "0" * min(band, PLACES - i), F.xxhash64(F.lit(i), own))
         for i in range(0, PLACES, band) for own in [F.substring("fingerprint", i + 1, band)]]))
     links = links_within_buckets(nodes.select("node", "fingerprint", F.explode(bands).alias("bucket")),
                                  lambda rows: links_among(rows, least), crowd)

@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 
-from storelens.llm.edit_fingerprint import compare_with_edits, fingerprints, likeness, similar_documents
+from storelens.llm.edit_fingerprint import band_length, compare_with_edits, fingerprints, likeness, similar_documents
 
 
 def some_text(draw, n):
@@ -76,3 +76,24 @@ def test_chains_of_edits_join_as_all_pairs_do(make_docs):
     for crowd in (10_000, 3):  # with all in one task, and with crowded buckets dealt out
         found = similar_documents(make_docs(texts), crowd=crowd).collect()
         assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_pairs_at_the_threshold_share_a_band(make_docs):
+    assert [band_length(least) for least in (1, 0.9, 0.8, 0.75, 0.5, 0.1)] == [128, 9, 4, 3, 1, 1]
+    draw = np.random.default_rng(13)
+    texts = []
+    for n in draw.integers(100, 600, 20_000).tolist():
+        text = edited = some_text(draw, n)
+        for at in draw.integers(0, n, draw.integers(1, 10)).tolist():
+            edited = edited[:at] + "x" + edited[at + 1:]
+        texts += [text, edited]
+    marks = fingerprints(texts)
+    one, two = marks[::2], marks[1::2]
+    alike = likeness(one, two)
+    # Just alike enough, and different somewhere in every eight places that are not empty.
+    eights = ((one == two).reshape(-1, 16, 8).all(-1) & one.reshape(-1, 16, 8).any(-1)).any(-1)
+    chosen = np.flatnonzero((alike >= 0.8) & (alike < 0.83) & ~eights)
+    assert len(chosen)
+    pairs = [texts[2 * i + side] for i in chosen.tolist() for side in (0, 1)]
+    groups = {r.doc_id: r.component_id for r in similar_documents(make_docs(pairs)).collect()}
+    assert all(groups[i] == groups[i + 1] for i in range(0, len(pairs), 2))
