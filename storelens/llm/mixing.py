@@ -102,21 +102,23 @@ def land(chances: list[float], sizes: Sequence[int], left: list[int], together:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
-                block: int = 5_000, undecided: int = 200) -> DataFrame:
+                block: int = 5_000, undecided: int = 200, carried: Sequence[str] = ()) -> DataFrame:
     """How often to take each document of ``docs`` (``doc_id``, ``text``,
     ``source``) so that the sources reach their targets.
 
     Returns, for every row, ``doc_id``, ``source``, ``size`` (words parted by
     ASCII white space; 0 for NULL and empty texts), ``source_size``,
     ``target`` (words wanted from the source), ``copies`` (0 to
-    ``max_repeats``) and ``taken`` (words times copies).  A NULL source is a
+    ``max_repeats``), ``taken`` (words times copies) and the ``carried``
+    columns.  A NULL source is a
     source of its own; documents without words are taken like others of their
     source but count for nothing; rows that repeat are decided one by one; an
     empty table gives no rows; other columns are ignored.  The same rows give
     the same mix, however they are stored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), words.alias("size")))
+    sizes = materialize(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), words.alias("size"),
+                                    *carried))
     targets = source_targets(sizes, weights, max_repeats)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     placed = (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -124,10 +126,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
               .withColumn("chance", F.greatest(ratio - F.col("copies"), F.lit(0.0)))
               .withColumn("order", F.xxhash64("doc_id", "size"))
               .withColumn("block", F.pmod("order", F.ceil(F.col("documents") / block)))
-              .select("doc_id", "source", "size", "source_size", "target", "copies", "chance", "order", "block"))
+              .select("doc_id", "source", "size", "source_size", "target", "copies", "chance", "order", "block",
+                      *carried))
 
     def rounded(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "doc_id", "size"], ignore_index=True)
+        rows = rows.sort_values(["order", "doc_id", "size", *carried], ignore_index=True)
         chances, words = rows["chance"].tolist(), rows["size"].tolist()
         left = balance(chances, words, Random(f"{rows['source'][0]}/{rows['block'][0]}"), undecided)
         land(chances, words, left)
@@ -135,4 +138,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
 
     return (placed.groupBy("source", "block").applyInPandas(rounded, placed.schema)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                    (F.col("size") * F.col("copies")).alias("taken"), *carried))

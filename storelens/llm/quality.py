@@ -10,7 +10,7 @@ documents without replacement in proportion to their importance.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -60,14 +60,16 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     return np.log(target / raw)
 
 
-def log_importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def log_importance(docs: DataFrame, ratios: np.ndarray, carried: Sequence[str] = ()) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [float(ratios[ngrams(text.as_py())].sum()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())],
-                                             ["doc_id", "log_importance"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(found, pa.float64()), *(batch[c] for c in carried)],
+                ["doc_id", "log_importance", *carried])
 
-    return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(score, "doc_id long, log_importance double")
+    return (docs.select(F.col("doc_id").cast("long"), utf8(), *carried)
+            .mapInArrow(score, ", ".join(["doc_id long, log_importance double", *(f"{c} string" for c in carried)])))
 
 
 def kth_highest(values: DataFrame, k: int, bins: int = 10_000) -> float:
@@ -88,7 +90,8 @@ def kth_highest(values: DataFrame, k: int, bins: int = 10_000) -> float:
             return sorted((r.value for r in values.select("value").collect()), reverse=True)[k - 1]
 
 
-def sample_by_importance(docs: DataFrame, labels: DataFrame, good_rows: int = 20_000, seed: int = 7) -> DataFrame:
+def sample_by_importance(docs: DataFrame, labels: DataFrame, good_rows: int = 20_000, seed: int = 7,
+                         carried: Sequence[str] = ()) -> DataFrame:
     """Draw the documents of ``docs`` (``doc_id``, ``text``) that resemble
     those that ``labels`` (``doc_id``, ``quality``) calls good (1).
 
@@ -96,17 +99,18 @@ def sample_by_importance(docs: DataFrame, labels: DataFrame, good_rows: int = 20
     raw one.  The raw model counts every document; the target model counts at
     most ``good_rows`` labelled ones, chosen by a hash of their ids.
 
-    Returns ``doc_id`` and ``log_importance`` of the documents drawn.  NULL
+    Returns ``doc_id``, ``log_importance`` and the ``carried`` columns
+    (strings) of the documents drawn.  NULL
     and empty texts hold nothing against them, have the log importance 0 and
     are drawn like others; equal documents are drawn one by one; without good
     labels or documents nothing is drawn; other columns are ignored.
     """
     good = (labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(good_rows))
-    scored = materialize(log_importance(docs, log_ratios(docs, good)))
+    scored = materialize(log_importance(docs, log_ratios(docs, good), carried))
     likely = scored.filter("log_importance >= 0").count() if not good.isEmpty() else 0
     if not likely:
         return scored.limit(0)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     noisy = scored.withColumn("value", F.col("log_importance") - F.log(-F.log(uniform)))
-    return noisy.filter(F.col("value") >= kth_highest(noisy, likely)).select("doc_id", "log_importance")
+    return noisy.filter(F.col("value") >= kth_highest(noisy, likely)).select("doc_id", "log_importance", *carried)

@@ -15,7 +15,7 @@ are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, repeat
 
@@ -50,14 +50,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int, carried: Sequence[str] = ()) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(found, pa.int64()), *(batch[c] for c in carried)],
+                ["doc_id", "fingerprint", *carried])
 
-    return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(read, "doc_id long, fingerprint long")
+    return (docs.select(F.col("doc_id").cast("long"), utf8(), *carried)
+            .mapInArrow(read, ", ".join(["doc_id long, fingerprint long", *(f"{c} string" for c in carried)])))
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -155,3 +157,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = (nodes.join(components, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, key: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The ``key`` (a column of strings) of the first document of each group
+    that ``near_duplicates`` describes: the one with the smallest ``doc_id``,
+    and among those that share it the smallest key.
+
+    Groups are joined by fingerprint and not by ``doc_id``, so different texts
+    under one id stay apart.
+    """
+    nodes = materialize(fingerprints(docs, shingle_words, [key]).groupBy("fingerprint")
+                        .agg(F.min(F.struct("doc_id", key)).alias("first")))
+    components = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"),
+                                                 max_bits))
+    return (nodes.withColumnRenamed("fingerprint", "node").join(components, "node", "left")
+            .groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select(f"first.{key}"))

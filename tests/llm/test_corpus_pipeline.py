@@ -41,3 +41,19 @@ def test_a_text_with_many_copies_stays_once(spark, make_docs):
     docs = make_docs(["a text of its own", *[text] * 12])
     found = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.drop_common_lines(spark, docs, ""), "")
     assert [r.doc_id for r in found.collect() if r.text == text] == [1]
+
+
+def test_documents_without_an_id_of_their_own_stay(spark, tmp_path):
+    draw = np.random.default_rng(14)
+    sentences = [" ".join(draw.permutation([f"good{i}" for i in range(40)])) for _ in range(12)]
+    texts = [f"{a} {b}" for a, b in zip(sentences, sentences[1:] + sentences[:1])]
+    ids = [0, 1, 2, 3, 4, 5, None, None, None, 7, 7, 7]
+    junk = [" ".join(f"junk{i}" for i in draw.integers(0, 5000, 2000)) for _ in range(20)]
+    rows = [*zip(ids, texts, ["a"] * 12), *((100 + i, text, "a") for i, text in enumerate(junk))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    base = str(tmp_path)
+    spark.createDataFrame([(i, int(i < 100)) for i in [*range(6), *range(100, 120)]], "doc_id long, quality int") \
+        .write.parquet(f"{base}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, base).cache()
+        assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == sorted(zip(map(str, ids), texts)), name
