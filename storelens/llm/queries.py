@@ -1,7 +1,7 @@
 """The jobs of this package applied to stored tables.
 
 Each takes a session and the folder that holds the tables
-(``documents``, ``labels``, ``embeddings``, ``pages``), works on every row
+(``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages``), works on every row
 and returns one compact row for each result: identifiers, places and digests
 instead of texts.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (edit_fingerprint, html_text, line_dedup, mixing, packing, personal_data, quality, simhash,
-                           toxicity, vector_search)
+from storelens.llm import (edit_fingerprint, html_text, line_dedup, mixing, multi_index, packing, personal_data, quality,
+                           simhash, target_sampling, token_alignment, toxicity, vector_search)
 from storelens.sources.tables import read_table
 
 
@@ -83,3 +83,20 @@ def lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"))
     return kept.select(F.col("doc_id").cast("long"), "n_lines", "n_dropped",
                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    aligned = token_alignment.align_tokens(read_table(spark, base_dir, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest twenty vectors found for every twentieth one."""
+    return multi_index.nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark."""
+    return target_sampling.sample_like_target(read_table(spark, base_dir, "documents"),
+                                              read_table(spark, base_dir, "benchmark"))
