@@ -48,12 +48,20 @@ LEFT_OUT = frozenset("nav footer aside form button select dialog menu head".spli
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
 strike strong sub sup time tt u var""".split())
 ARTICLE = frozenset(("article", "main"))
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre td th figcaption caption".split())
 # Words in class and id names, and roles, that mark what surrounds an article.
 LEFT_OUT_NAMES = frozenset("""
 ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
 footer menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar social
 sponsor sponsored subscribe toolbar widget complementary contentinfo search alert
 """.split())
+# Words that may stand beside them in a name without changing what it says, as in "site-footer" or "comment-list".
+LAYOUT_NAMES = frozenset("""
+area bar block bottom box container desktop footer global group header inner item items left list main menu mobile
+outer page panel post posts primary reader right secondary section site slot top unit user wrap wrapper
+""".split())
+# What an id may leave out within an article, where ids are mostly made from titles ("search", "related").
+COMMENT_NAMES = frozenset("comment comments replies".split())
 
 # Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff"
@@ -106,6 +114,17 @@ class Block:
         return sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
 
 
+def _names_surroundings(names: str, telling: frozenset[str]) -> bool:
+    """Whether a class or id attribute has a name that consists of words for
+    surroundings.  One such word among others ("how-to-share-files") says
+    nothing."""
+    for name in names.split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        if words & telling and words <= LEFT_OUT_NAMES | LAYOUT_NAMES:
+            return True
+    return False
+
+
 def _left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element is left out whatever it holds, and whether its class
     or id names leave it out unless it holds an article."""
@@ -114,11 +133,12 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     named = False
     if attributes and tag not in ("html", "body", "main"):
         for name, *values in ATTRIBUTE.findall(attributes):
-            name = name.lower()
-            if name == "hidden" or LEFT_OUT_NAMES & set(re.split(r"[^a-z]+", "".join(values).lower())):
-                if name not in ("class", "id"):
-                    return True, False
-                named = tag not in ARTICLE
+            name, value = name.lower(), "".join(values).lower()
+            if name == "hidden" or name == "role" and LEFT_OUT_NAMES & set(value.split()):
+                return True, False
+            if name == "class" or name == "id" and tag not in PROSE:
+                telling = COMMENT_NAMES if name == "id" and in_article else LEFT_OUT_NAMES
+                named = named or tag not in ARTICLE and _names_surroundings(value, telling)
     return False, named
 
 

@@ -130,6 +130,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     docs = docs.drop("n_lines", "n_dropped").withColumn("text", utf8())
     repeated = materialize(repeated_lines(docs, min_docs, filter_bits))
     columns = docs.columns
+    # A document travels as one struct, so no column of it can clash with those added here.
+    rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("doc"), F.col("doc_id").cast("long").alias("of"))
     if repeated.count() <= broadcast_keys:
         known = docs.sparkSession.sparkContext.broadcast({bytes(r.key): r.first for r in repeated.collect()})
     else:
@@ -141,21 +143,22 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
                 owner = np.repeat(np.arange(len(found)), list(map(len, found)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key for own in found for key in own], pa.binary()), batch["doc_id"].take(owner)],
-                    ["key", "_id"])
+                    ["key", "id"])
 
-        own = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "key binary, _id long")
-               .join(repeated, "key").groupBy("_id")
-               .agg(F.collect_set(F.struct("key", "first")).alias("_repeated")))
-        docs = docs.join(own, docs["doc_id"].eqNullSafe(own["_id"]), "left").drop("_id")
+        own = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "key binary, id long")
+               .join(repeated, "key").groupBy("id")
+               .agg(F.collect_set(F.struct("key", "first")).alias("repeated")))
+        rows = rows.join(own, F.col("of").eqNullSafe(F.col("id")), "left")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everywhere = known.value if known else {}
         for batch in batches:
             texts, before, dropped = [], [], []
-            for at, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
+            doc = pa.RecordBatch.from_struct_array(batch["doc"])
+            for at, (doc_id, text) in enumerate(zip(batch["of"].to_pylist(), doc["text"])):
                 text = text.as_py()
                 lines, keys = text.split(b"\n"), line_keys(text)
-                first = everywhere if known else {r["key"]: r["first"] for r in batch["_repeated"][at].as_py() or ()}
+                first = everywhere if known else {r["key"]: r["first"] for r in batch["repeated"][at].as_py() or ()}
                 kept = [line for line, key in zip(lines, keys)
                         if key not in first or keep_first and first[key] == doc_id]
                 texts.append(b"\n".join(kept))
@@ -163,9 +166,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
                 dropped.append(len(lines) - len(kept))
             texts = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*(texts if c == "text" else batch[c] for c in columns),
+                [*(texts if c == "text" else doc[c] for c in columns),
                  pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], [*columns, "n_lines", "n_dropped"])
 
     kinds = ", ".join(f"`{f.name}` {'string' if f.name == 'text' else f.dataType.simpleString()}"
-                      for f in docs.schema if f.name in columns)
-    return docs.mapInArrow(drop, f"{kinds}, n_lines long, n_dropped long")
+                      for f in docs.schema)
+    return rows.mapInArrow(drop, f"{kinds}, n_lines long, n_dropped long")

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from itertools import product
 from random import Random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,56 +54,48 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
             .select("source", "source_size", "documents", "target"))
 
 
-def balance(chances: list[float], sizes: Sequence[int], draw: Random, undecided: int) -> list[int]:
+def balance(chances: np.ndarray, sizes: np.ndarray, draw: Random, undecided: int = 10) -> np.ndarray:
     """Round ``chances`` in place to 0 or 1, keeping their sum and the sum
-    weighted by ``sizes``; returns the at most ``undecided`` (2 or more)
-    places still between."""
-    active: list[int] = []
-    for at, chance in enumerate(chances):
-        if not NEARLY < chance < 1 - NEARLY:
-            chances[at] = round(chance)
-            continue
-        active.append(at)
-        if len(active) <= undecided:
-            continue
-        # Of three documents, the only direction that keeps both sums.
-        a, b, c = three = active[:3]
-        step = (sizes[c] - sizes[b], sizes[a] - sizes[c], sizes[b] - sizes[a])
-        if not any(step):
-            step = (1, -1, 0)
-        moves = [(chances[i], s) for i, s in zip(three, step) if s]
-        ahead = min((1 - x) / s if s > 0 else x / -s for x, s in moves)
-        back = min(x / s if s > 0 else (1 - x) / -s for x, s in moves)
-        by = ahead if draw.random() * (ahead + back) < back else -back
-        for i, s in zip(three, step):
-            chances[i] += by * s
-            if not NEARLY < chances[i] < 1 - NEARLY:
-                chances[i] = round(chances[i])
-                active.remove(i)
-    return active
-
-
-def land(chances: list[float], sizes: Sequence[int], left: list[int], together: int = 10) -> None:
-    """Decide the documents left.  The large ones go first, each so that the
-    words taken stay as near as can be to those expected; for the smallest
-    ``together``, every combination is tried."""
-    left = sorted(left, key=lambda i: (-sizes[i], i))
-    missing = 0.0
-    for i in left[:-together]:
-        missing += chances[i] * sizes[i]
-        chances[i] = int(2 * missing > sizes[i])
-        missing -= chances[i] * sizes[i]
-    last = left[-together:]
-    missing += sum(chances[i] * sizes[i] for i in last)
-    number = sum(chances[i] for i in last)
-    best = min(product((0, 1), repeat=len(last)), key=lambda taken: (
-        abs(missing - sum(sizes[i] for i, t in zip(last, taken) if t)), abs(number - sum(taken)), taken))
-    for i, taken in zip(last, best):
-        chances[i] = taken
+    weighted by ``sizes``; returns the at most ``undecided`` (3 or more) places
+    still between.
+
+    Each move follows the largest open document, projected on the directions
+    that change neither sum: it is decided while all others give way a little,
+    and the last ones open are small.
+    """
+    chances[:] = np.where((chances < NEARLY) | (chances > 1 - NEARLY), np.round(chances), chances)
+    left = np.flatnonzero((chances > 0) & (chances < 1))
+    left = left[np.argsort(-sizes[left], kind="stable")]
+    while len(left) > undecided:
+        now, off = chances[left], sizes[left] - sizes[left].mean()
+        spread = off @ off
+        for followed in range(3):  # at most two documents can be tied down by the two sums
+            step = -1 / len(left) - (off[followed] / spread * off if spread else 0 * off)
+            step[followed] += 1
+            if step[followed] > NEARLY:
+                break
+        step[np.abs(step) < 1e-12] = 0
+        moving = step != 0
+        up, down = (1 - now[moving]) / step[moving], -now[moving] / step[moving]
+        ahead, back = np.maximum(up, down).min(), -np.minimum(up, down).max()
+        now = now + (ahead if draw.random() * (ahead + back) < back else -back) * step
+        decided = (now < NEARLY) | (now > 1 - NEARLY)
+        chances[left] = np.where(decided, np.round(now), now)
+        left = left[~decided]
+    return left
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, left: np.ndarray) -> None:
+    """Decide the documents left by the combination whose words come nearest
+    to those expected, of equal ones that with the nearest number."""
+    words, number = chances[left] @ sizes[left], chances[left].sum()
+    own = sizes[left].tolist()
+    chances[left] = min(product((0, 1), repeat=len(left)), key=lambda taken: (
+        abs(words - sum(size for size, t in zip(own, taken) if t)), abs(number - sum(taken)), taken))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
-                block: int = 5_000, undecided: int = 200, carried: Sequence[str] = ()) -> DataFrame:
+                block: int = 5_000, carried: Sequence[str] = ()) -> DataFrame:
     """How often to take each document of ``docs`` (``doc_id``, ``text``,
     ``source``) so that the sources reach their targets.
 
@@ -131,10 +124,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
 
     def rounded(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "doc_id", "size", *carried], ignore_index=True)
-        chances, words = rows["chance"].tolist(), rows["size"].tolist()
-        left = balance(chances, words, Random(f"{rows['source'][0]}/{rows['block'][0]}"), undecided)
-        land(chances, words, left)
-        return rows.assign(copies=rows["copies"] + pd.Series(chances, dtype="int64"))
+        chances, words = rows["chance"].to_numpy(copy=True), rows["size"].to_numpy()
+        land(chances, words, balance(chances, words, Random(f"{rows['source'][0]}/{rows['block'][0]}")))
+        return rows.assign(copies=rows["copies"] + chances.astype("int64"))
 
     return (placed.groupBy("source", "block").applyInPandas(rounded, placed.schema)
             .select("doc_id", "source", "size", "source_size", "target", "copies",

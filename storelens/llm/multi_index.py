@@ -264,7 +264,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     stored = (entries.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(2), "key"), 1))
               .mapInArrow(to_shards, "key string, vector array<double>, vec_ids array<long>, cell long, shard long")
               .withColumns({"asked": F.lit(False), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}))
-    visits = (queries.mapInArrow(route, "key string, vector array<double>, reach double, shards array<long>")
+    # Walking the heap takes long for its few bytes, so queries are spread by number.
+    visits = (queries.repartition(-(-query_number // 512)).mapInArrow(route, "key string, vector array<double>, reach double, shards array<long>")
               .withColumns({"asked": F.lit(True), "block": F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"),
                             "shard": F.explode("shards")}).drop("shards"))
     found = (stored.unionByName(visits, allowMissingColumns=True).groupBy("shard", "block")

@@ -33,11 +33,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.concat_ws(" ", F.xxhash64(*content).cast("string"), F.xxhash64(F.lit(1), *content).cast("string"))
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with their ``row_key``, and with numbers from 2 ** 62 on, taken
-    from the rows' hashes, in place of missing ids."""
+def own_id(docs: DataFrame) -> Column:
+    """``doc_id``, or where it is missing a number from 2 ** 62 on, taken from
+    the row's hash."""
     number = F.shiftrightunsigned(F.xxhash64(*_content(docs)), 2) + F.lit(1 << 62)
-    return docs.withColumns({KEY: row_key(docs), "doc_id": F.coalesce(docs["doc_id"].cast("long"), number)})
+    return F.coalesce(docs["doc_id"].cast("long"), number)
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with their ``row_key``, and with numbers in place of missing ids."""
+    return docs.withColumns({KEY: row_key(docs), "doc_id": own_id(docs)})
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ mixed and packed."""
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -29,6 +30,17 @@ def test_odd_documents_pass_every_stage(spark, tmp_path, odd_docs):
             assert stage(spark, docs, base).count() <= 3 * docs.count()
 
 
+def test_extra_columns_keep_their_values(spark, tmp_path, make_docs):
+    extra = ["row_key", "given_id", "_id", "_repeated", "id", "of", "repeated", "doc", "copies", "key"]
+    docs = make_docs([f"a text of its own {i}\nand a line" for i in range(12)])
+    docs = docs.select("doc_id", "text", "source", *[F.concat(F.lit(f"{c} "), "text").alias(c) for c in extra])
+    spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns and found.count()
+        assert all(r[c].startswith(f"{c} a text of its own") for r in found.collect() for c in extra)
+
+
 def test_one_document_of_each_group_stays(spark, make_docs):
     words = " ".join(f"w{i}" for i in np.arange(400))
     docs = make_docs([words, words, words.replace("w9 ", "v "), "something else altogether here"])

@@ -29,6 +29,16 @@ def test_names_do_not_leave_out_what_holds_an_article():
     assert main_text(f'<div role="complementary">{article}</div><div hidden>{article}</div>{beside}') == ""
 
 
+def test_names_made_from_titles_leave_nothing_out():
+    kept = (f'<h2 id="search">Search</h2><section id="how-to-share-files"><p>{SENTENCE}</p></section>'
+            f'<p class="text-social-sciences">Yes.</p><section id="related"><h2 id="notice">Notice</h2></section>')
+    out = "".join(f'<div {name}><p>{SENTENCE}</p></div>' for name in (
+        'id="comments"', 'class="comment-list"', 'class="ad-slot wide"', 'class="cookie-notice"', 'class="related-posts"'))
+    for page in (f"<article>{kept}{out}</article>", f"<main>{out}{kept}</main>"):
+        assert main_text(page) == f"Search\n\n{SENTENCE}\n\nYes.\n\nNotice"
+    assert SENTENCE in main_text(f'<div><section id="how-to-share-files"><p>{SENTENCE}</p></section></div>')
+
+
 def test_rules_decide_where_markup_does_not():
     page = (f"<div>Home</div><div><a href=1>One link</a> <a href=2>another link</a></div><div>{SENTENCE}</div>"
             f"<div>Yes.</div><div>{SENTENCE}</div><div><a href=3>More links of this site</a></div><div>Imprint</div>")

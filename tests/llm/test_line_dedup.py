@@ -43,3 +43,11 @@ def test_odd_rows(odd_docs):
     assert len(rows) == odd_docs.count()
     assert [r.text for r in rows if r.doc_id == 6] == [""]
     assert drop_repeated_lines(odd_docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
+def test_extra_columns_keep_their_values(make_docs, broadcast_keys):
+    extra = ["_id", "_repeated", "id", "of", "doc", "key", "repeated"]
+    docs = make_docs(["same line\nand one more"] * 12).selectExpr("doc_id", "text", *(f"'{c}' as {c}" for c in extra))
+    for row in drop_repeated_lines(docs, 10, broadcast_keys=broadcast_keys).collect():
+        assert row.text == "" and [row[c] for c in extra] == extra

@@ -1,8 +1,10 @@
 """Source targets against sharing step by step, and the mix against them."""
 
+from random import Random
+
 import numpy as np
 
-from storelens.llm.mixing import mix_sources
+from storelens.llm.mixing import balance, land, mix_sources
 
 
 def shared_targets(sizes, weights=(5, 2, 1), most=3):
@@ -38,6 +40,30 @@ def test_targets_and_totals(make_docs):
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, again), key=str)
 
 
+def test_small_sources_are_balanced_by_chance():
+    sizes = np.array([4000, *range(900, 150, -40), 7, 7, 7, 5, 5, 3, 3, 2, 1, 1])
+    chance = np.linspace(0.2, 0.8, len(sizes))
+    taken, missed = np.zeros((2000, len(sizes))), []
+    for seed, own in enumerate(taken):
+        own[:] = chance
+        left = balance(own, sizes, Random(seed))
+        assert len(left) <= 10 and abs(own.sum() - chance.sum()) < 1e-6 and abs((own - chance) @ sizes) < 1e-3
+        taken[seed] = own
+        land(own, sizes, left)
+        assert set(own) <= {0, 1}
+        missed.append(abs((own - chance) @ sizes))
+    assert max(missed) <= 2000 and np.median(missed) < 50  # half the largest document at most
+    # Moves are as likely as not to round up, so what is expected stays each document's chance.
+    assert np.abs(taken.mean(axis=0) - chance).max() < 0.05
+
+
+def test_equal_sizes_and_certain_documents():
+    chances = np.array([0.0, 1.0, *[0.5] * 40])
+    left = balance(chances, np.full(42, 9), Random(1))
+    land(chances, np.full(42, 9), left)
+    assert chances[:2].tolist() == [0, 1] and chances.sum() == 21
+
+
 def test_odd_rows(odd_docs):
     rows = mix_sources(odd_docs).collect()
     assert len(rows) == odd_docs.count()
