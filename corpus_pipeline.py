@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import line_dedup, mixing, packing, quality, simhash
-from storelens.llm.texts import KEY, with_decisions, with_keys
+from storelens.llm.texts import KEY, own_id, with_decisions, with_keys
 from storelens.session import materialize
 from storelens.sources.tables import read_table
 
@@ -30,10 +30,11 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """Take lines that ten or more documents hold out of all but the first,
     so a text with many copies stays whole in one of them.  Documents that
     share the first one's id keep the lines too."""
-    numbered = with_keys(docs.withColumn("given_id", F.col("doc_id"))).drop(KEY)
-    kept = (line_dedup.drop_repeated_lines(numbered, keep_first=True).withColumn("doc_id", F.col("given_id"))
-            .select(docs.columns))
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), own_id(docs).alias("doc_id"), "text")
+    changed = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("text").cast("long"))
+    return line_dedup.drop_repeated_lines(rows, keep_first=True).select(changed.alias("doc")).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
