@@ -150,12 +150,15 @@ MATRIX_TENDER_WORDS: list[tuple[str, str]] = [
     ("visa", "Visa"),
     ("discover", "Discover"),
     ("mastercard", "Mastercard"),
+    ("master card", "Mastercard"),
     ("american express", "Amex"),
     ("amex", "Amex"),
     ("gift card", "Gift Card Redeem"),
     ("doordash", "Doordash"),
+    ("door dash", "Doordash"),
     ("uber eats", "Uber Eats"),
     ("grubhub", "Grub Hub"),
+    ("grub hub", "Grub Hub"),
     ("clover go", "Clover Go"),
 ]
 

@@ -336,8 +336,8 @@ def header_check(cells: DataFrame, manifest: DataFrame, prepared: bool = False)
             .withColumn("valid", (F.col("blocks") > 0) & (F.size("missing") == 0)))
 
 
-def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
-                  strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame, strict: bool = False,
+                  exports: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """Route every landed file to its layout and flatten it.
 
     Returns the rows of the six fact tables, written once, each with the file
@@ -345,7 +345,8 @@ def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
     one status row per landed file: its report type, target table, the rows it
     gave and ``read``, or why it gave none.  A file without a date in its name
     takes the day before it arrived.  With ``strict``, workbooks whose column
-    headers are missing, renamed or moved give no rows.  A bad file becomes a
+    headers are missing, renamed or moved give no rows; without ``exports``,
+    matrix exports give none.  A bad file becomes a
     status row and never stops the others."""
     named = manifest.filter(~F.col("file_name").contains("_copy"))
     # The first-sheet cells of every file are de-duplicated and written once;
@@ -357,7 +358,7 @@ def route_reports(cells: DataFrame, manifest: DataFrame, stores: DataFrame,
     tables = {t: blocked_sheet(shared, used, stores, t, prepared=True, place=True)[0] for t in rules.BLOCK_LAYOUTS}
     tables["sales_day"] = summary_sheet(shared, used, stores, prepared=True, place=True)
     tables["tender_lines"] = tender_sheet(shared, used, stores, prepared=True, place=True)
-    for table, rows in matrix_export(shared, used, stores, prepared=True).items():
+    for table, rows in (matrix_export(shared, used, stores, prepared=True) if exports else {}).items():
         tables[table] = tables[table].unionByName(rows, allowMissingColumns=True).fillna(0, ["row", "col"])
     arrivals = manifest.select("file_id", "received_at",
                                landed_business_date("file_name", "received_at").alias("landed_date"))
