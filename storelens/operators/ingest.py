@@ -302,6 +302,57 @@ def matrix_long(parts: dict[str, DataFrame]) -> DataFrame:
     return sales.unionByName(t).unionByName(lab)
 
 
+def short_header(name: str) -> Column:
+    """A lower-case column header with long words in their short forms."""
+    return reduce(lambda text, words: F.regexp_replace(text, rf"\b{words[0]}\b", words[1]), rules.HEADER_WORDS, F.col(name))
+
+
+def blocks_by_header(cells: DataFrame, manifest: DataFrame, stores: DataFrame) -> DataFrame:
+    """Blocked sheets of all four types, read by their column headers.
+
+    A block starts wherever the type's headers stand side by side in order, so
+    columns put in between move blocks but lose nothing.  Its store is the first
+    text above its own columns, never a neighbour's; without a known store,
+    ``pc_number`` is NULL.  One row per block, labelled row and measure.
+
+    Every header cell votes for the column at which its block would start if
+    it is the i-th header; a start with a vote from each header is a block."""
+    layouts = F.array_compact(F.array(*[
+        F.when(F.col("file_name").contains(TYPE_OF_TABLE[table]), F.struct(
+            F.lit(layout["header"]).alias("label_header"),
+            F.array(*[F.struct(F.lit(i).alias("i"), F.lit(header.lower()).alias("header"), F.lit(name).alias("measure"),
+                               F.lit(kind).alias("kind"))
+                      for i, (header, (name, kind)) in enumerate(zip(rules.BLOCK_HEADERS[table], layout["measures"]))]
+                    ).alias("measures")))
+        for table, layout in rules.BLOCK_LAYOUTS.items()]))
+    files = (manifest.filter(~F.col("file_name").contains("_copy"))
+             .select("file_id", iso_date_in("file_name").alias("date"), F.inline(layouts)))
+    c = first_sheet_cells(cells, files).join(files.select("file_id", "label_header"), "file_id")
+    name = F.lower(strip_ws("value"))
+    header = locate_header(c, F.rlike(name, F.col("label_header")), 30).drop("sheet_idx")
+    c = c.select("file_id", "row", "col", "value").join(header, "file_id")
+    right = F.col("col") > F.col("label_col")
+
+    wanted = files.select("file_id", F.inline("measures"))
+    headers = (c.filter((F.col("row") == F.col("header_row")) & right).withColumn("name", name)
+               .select("file_id", "col", short_header("name").alias("header")))
+    starts = (headers.join(wanted, ["file_id", "header"])
+              .groupBy("file_id", (F.col("col") - F.col("i")).alias("first_col")).agg(F.count_distinct("i").alias("votes"))
+              .join(files.select("file_id", F.size("measures").alias("votes")), ["file_id", "votes"], "left_semi")
+              .join(header, "file_id").filter(F.col("first_col") > F.col("label_col")).select("file_id", "first_col"))
+    columns = starts.join(wanted, "file_id").withColumn("col", F.col("first_col") + F.col("i"))
+    places = (c.filter((F.col("row") == F.col("header_row") - 1) & ~is_blank("value")).join(columns, ["file_id", "col"])
+              .groupBy("file_id", "first_col").agg(leading_pc(F.min_by("value", "col")).alias("pc_number"))
+              .join(_known_stores(stores), "pc_number", "left_semi"))
+    labels = (c.filter((F.col("row") > F.col("header_row")) & (F.col("col") == F.col("label_col")))
+              .filter(~is_blank("value") & ~name.startswith("total")).select("file_id", "row", F.col("value").alias("label")))
+    typed = F.coalesce(*[F.when(F.col("kind") == kind, _measure_value(F.col("value"), kind).cast("decimal(26,6)"))
+                         for kind in ("money", "share", "count")])
+    return (labels.join(columns, "file_id").join(c.select("file_id", "row", "col", "value"), ["file_id", "row", "col"], "left")
+            .join(places, ["file_id", "first_col"], "left").join(files.select("file_id", "date"), "file_id")
+            .select("file_id", "first_col", "row", "pc_number", "date", "label", "measure", typed.alias("value")))
+
+
 def header_check(cells: DataFrame, manifest: DataFrame, prepared: bool = False) -> DataFrame:
     """Per blocked workbook, how many store blocks it has and which expected
     column headers some block lacks at their place.
@@ -323,10 +374,7 @@ def header_check(cells: DataFrame, manifest: DataFrame, prepared: bool = False)
     blocks = c.filter((F.col("row") == F.col("header.row") - 1) & (F.col("col") > F.col("header.col")) & (F.col("name") != ""))
     wanted = (blocks.select(*key, F.col("col").alias("block"), F.posexplode("expected").alias("i", "wanted"))
               .withColumn("col", F.col("block") + F.col("i")))
-    name = F.col("name")
-    for long, short in rules.HEADER_WORDS:
-        name = F.regexp_replace(name, rf"\b{long}\b", short)
-    names = c.filter(F.col("row") == F.col("header.row")).select(*key, "col", name.alias("name"))
+    names = c.filter(F.col("row") == F.col("header.row")).select(*key, "col", short_header("name").alias("name"))
     lacks = F.when(~F.coalesce(F.col("name") == F.lower("wanted"), F.lit(False)), F.col("wanted"))
     found = (wanted.join(names, [*key, "col"], "left").groupBy(*key)
              .agg(F.count_distinct("block").cast("int").alias("blocks"), F.sort_array(F.collect_set(lacks)).alias("missing")))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIODS = ["week", "month", "quarter", "year"]
@@ -76,3 +76,46 @@ def per_period(df: DataFrame, as_of: Column, groups: Sequence[str],
         result = grid.join(result, [*groups, "period"], "left")
     return result
 
+
+def join_periods(facts: DataFrame, periods: DataFrame, date_col: str = "date", start: str = "start", end: str = "end",
+                 bin_days: int = 32) -> DataFrame:
+    """Each row of ``facts`` with every row of ``periods`` whose days, both
+    ends included, hold its date.  Periods may overlap, and there may be
+    thousands; one without a start or end, or that ends before it starts,
+    holds nothing.
+
+    Periods are cut into bins of ``bin_days`` days, and facts meet them in the
+    one bin that holds their date: an equal-key join, with one row per period
+    and bin, however many facts there are."""
+    def bin_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / bin_days)
+
+    cut = (periods.filter(F.col(start) <= F.col(end))
+           .withColumn("__bin", F.explode(F.sequence(bin_of(F.col(start)), bin_of(F.col(end))))))
+    return (facts.withColumn("__bin", bin_of(F.col(date_col))).join(cut, "__bin")
+            .filter(F.col(date_col).between(F.col(start), F.col(end))).drop("__bin"))
+
+
+def running_totals(daily: DataFrame, group: str, sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+    """Period-to-date sums as of every day of ``daily``, which has one row per
+    ``group`` and calendar day without gaps.
+
+    Returns a row per ``group``, ``as_of`` and ``period`` with the sums of
+    ``sums`` over the current period, and those of ``previous`` over the
+    previous one as ``prev_<name>``.  Running sums within each period and one
+    total per whole period take the place of a window of days per date."""
+    days = Window.partitionBy(group).orderBy("date")
+    week = daily.select(
+        group, F.col("date").alias("as_of"), F.lit("week").alias("period"),
+        *[F.sum(c).over(days.rowsBetween(-6, 0)).alias(c) for c in sums],
+        *[F.sum(c).over(days.rowsBetween(-13, -7)).alias(f"prev_{c}") for c in previous])
+    starts = F.array(*[F.struct(F.lit(name).alias("period"), F.trunc("date", name).cast("date").alias("start"),
+                                F.add_months(F.trunc("date", name), -months).alias("before"))
+                       for name, months in (("month", 1), ("quarter", 3), ("year", 12))])
+    tagged = daily.select("*", F.inline(starts))
+    so_far = Window.partitionBy(group, "period", "start").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    current = tagged.select(group, F.col("date").alias("as_of"), "period", "before",
+                            *[F.sum(c).over(so_far).alias(c) for c in sums])
+    whole = tagged.groupBy(group, "period", F.col("start").alias("before")).agg(
+        *[F.sum(c).alias(f"prev_{c}") for c in previous])
+    return week.unionByName(current.join(whole, [group, "period", "before"], "left").drop("before"))

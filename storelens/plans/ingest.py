@@ -14,10 +14,10 @@ from storelens.operators.audit import trace_values
 from storelens.operators.drive_thru import drive_thru_sheets
 from storelens.operators.load import insert_ignore_reviews
 from storelens.operators.survey import survey_reviews, unread_mail
-from storelens.operators.write import apply_to_table, read_keyed
+from storelens.operators.write import apply_to_table, read_keyed, write_table
 from storelens.plans.feeds import feed, loaded
 from storelens.schemas import FEED_KEYS
-from storelens.session import fresh_dir, side_by_side
+from storelens.session import fresh_dir, materialize, side_by_side
 from storelens.streaming.jobs import merge_first
 
 MANIFEST = ["file_id", "file_name", "received_at"]
@@ -104,6 +104,24 @@ def ingest_drive_thru_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return drive_thru_sheets(feed(spark, base_dir, "timer_cells"))
 
 
+def ingest_sheets_by_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of all blocked sheets in long form, found by their column
+    headers, wherever the blocks stand."""
+    return ops.blocks_by_header(*_inputs(spark, base_dir))
+
+
+def run_load_sheets_by_headers(spark: SparkSession, base_dir: str, path: str, unknown_path: str) -> dict[str, int]:
+    """Write the figures of known stores to ``path``, by month, and list the
+    blocks without one, with the rows they hold, at ``unknown_path``."""
+    figures = materialize(ingest_sheets_by_headers(spark, base_dir))
+    known = F.col("pc_number").isNotNull()
+    write_table(figures.filter(known).withColumn("month", F.date_format("date", "yyyy-MM")).hint("rebalance", "month"),
+                path, ["month"], "partitions")
+    unknown = figures.filter(~known).groupBy("file_id", "first_col").agg(F.count_distinct("row").alias("rows"))
+    write_table(unknown, unknown_path, (), "overwrite")
+    return {"figures": figures.filter(known).count(), "blocks without a store": spark.read.parquet(unknown_path).count()}
+
+
 def check_sheet_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store blocks and missing column headers of every blocked workbook."""
     cells, manifest, _ = _inputs(spark, base_dir)

@@ -27,7 +27,7 @@ def build_store_day_mart(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("total_pay").cast("decimal(28,2)").alias("labor_pay"))
     timers = (drive_thru.keyed(spark, base_dir)
               .groupBy(F.col("store_pc").cast("string").alias("pc_number"), F.col("day").alias("date"))
-              .agg(F.sum("total_cars").alias("cars"), weighted_mean("service").alias("service")))
+              .agg(F.sum("total_cars").alias("cars"), F.when(F.count("service") > 0, weighted_mean("service")).alias("service")))
     surveys = (reviews(spark, base_dir, ["report_date", "osat", "ltr"])
                .groupBy("pc_number", F.col("report_date").alias("date"))
                .agg(F.count(F.lit(1)).alias("reviews"), F.avg("osat").alias("osat"), F.avg("ltr").alias("ltr")))
