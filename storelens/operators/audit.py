@@ -114,6 +114,33 @@ def trace_values(stages: dict[str, DataFrame], key: Sequence[str], anchor: Seque
     return out
 
 
+def differing_rows(new: DataFrame, old: DataFrame, key: Sequence[str], columns: Sequence[str],
+                   groups: dict[str, Column]) -> DataFrame:
+    """Rows of two tables that differ in ``columns`` or stand in one of them
+    only, as ``key``, ``new`` and ``old`` (structs, NULL where absent).
+
+    Both tables are first reduced to a count and a checksum per group
+    (``groups``: names and expressions over the key, such as store and month).
+    Only groups where these differ are compared row by row, so finding one
+    changed value in a large table shuffles one group.  ``key`` is unique."""
+    values = [part for c in (*key, *columns) for part in (F.col(c).isNull(), F.col(c))]
+
+    def sums(df: DataFrame) -> DataFrame:
+        return df.groupBy(*[column.alias(name) for name, column in groups.items()]).agg(
+            F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*values)).alias("check"))
+
+    # Equal groups cancel out: what remains occurs on one side only.
+    both = sums(new).withColumn("side", F.lit(1)).union(sums(old).withColumn("side", F.lit(2)))
+    differ = both.groupBy(*groups, "rows", "check").agg(F.count(F.lit(1)).alias("sides")).filter("sides = 1").select(
+        *groups).distinct()
+
+    def within(df: DataFrame, side: str) -> DataFrame:
+        return (df.select(*key, F.struct(*columns).alias(side)).withColumns(groups)
+                .join(differ, list(groups), "left_semi").select(*key, side))
+
+    return within(new, "new").join(within(old, "old"), list(key), "full").filter(~F.col("new").eqNullSafe(F.col("old")))
+
+
 def store_day_gaps(sales: DataFrame, tenders: DataFrame) -> DataFrame:
     """Store-days present in only one of the loaded sales and tender tables:
     sales with no tender row (the accounting report shows zero tenders) and

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import first_match, leading_pc, parse_plain_number, strip_ws
 from storelens.functions.rules import MATRIX_EXPORT_PREFIX, summary_prefixes
 from storelens.operators import ingest as ops
-from storelens.operators.audit import trace_values
+from storelens.operators.audit import differing_rows, trace_values
+from storelens.operators.dedup import keep_first
 from storelens.operators.drive_thru import drive_thru_sheets
 from storelens.operators.load import insert_ignore_reviews
 from storelens.operators.survey import survey_reviews, unread_mail
@@ -155,6 +156,20 @@ def trace_gift_card_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return trace_values(stages, ["pc_number", "date"], ["raw", "compiled"])
 
 
+def compiled_sales_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-days on which the sales compiled from the summary workbooks are
+    not those of the loaded table, on the dates that workbooks cover, with both
+    sides' figures; a side without the store-day is NULL."""
+    cells, manifest, stores = _inputs(spark, base_dir)
+    arrival = F.struct("received_at", "file_id")
+    compiled = materialize(keep_first(ops.summary_sheet(cells, manifest, stores).join(
+        manifest.select("file_id", "received_at"), "file_id"), FEED_KEYS["sales_day"], arrival))
+    measures = [c for c in compiled.columns if c not in ("file_id", "received_at", *FEED_KEYS["sales_day"])]
+    sales = loaded(spark, base_dir, "sales_day", measures).join(compiled.select("date").distinct(), "date", "left_semi")
+    return differing_rows(compiled, sales, FEED_KEYS["sales_day"], measures,
+                          {"store": F.col("pc_number"), "month": F.trunc("date", "month")})
+
+
 def load_report_files(spark: SparkSession, manifest: DataFrame, cells: DataFrame, stores: DataFrame, folder: str,
                       strict: bool = True) -> dict[str, dict[str, int]]:
     """Load report files into the six fact tables under ``folder``, each key

@@ -20,6 +20,7 @@ from storelens.plans.drive_thru import keyed as keyed_drive_thru_rows
 from storelens.plans.feeds import feed
 from storelens.plans.tenders import tender_report_export
 from storelens.schemas import REVIEW_KEY
+from storelens.sources.tables import read_landed
 
 SALES_LOAD_COLUMNS = ["ingest_seq", "pc_number", "date", "store", "net_sales", "guest_count", "gift_card_sales"]
 TENDER_COLUMNS = ["ingest_seq", "pc_number", "date", "tender_type", "detail_amount"]
@@ -160,14 +161,14 @@ def run_load_drive_thru(spark: SparkSession, base_dir: str, table_path: str) ->
 def run_load_reviews(spark: SparkSession, base_dir: str, table_path: str) -> dict:
     """Append new guest reviews to the stored ones and report the rows
     inserted and skipped."""
-    return _insert_new(spark, feed(spark, base_dir, "guest_reviews"), table_path, REVIEW_KEY, "review_id",
+    return _insert_new(spark, read_landed(spark, base_dir, "guest_reviews"), table_path, REVIEW_KEY, "review_id",
                        "response_datetime", ["review_id"])
 
 
 def run_split_reviews(spark: SparkSession, base_dir: str, valid_path: str, reject_path: str) -> dict:
     """Write the reviews that pass the table's rules to one table and the
     others, with the rules they fail, to another; each review once."""
-    rows = feed(spark, base_dir, "guest_reviews")
+    rows = read_landed(spark, base_dir, "guest_reviews")
     checked = rows.withColumn("failed", audit.failed_rules(audit.review_rules()))
     parts = {"valid": (checked.filter(F.size("failed") == 0).drop("failed"), valid_path),
              "rejected": (checked.filter(F.size("failed") > 0), reject_path)}

@@ -15,6 +15,7 @@ from storelens.operators.write import apply_to_table, read_keyed
 from storelens.plans.feeds import feed, loaded
 from storelens.schemas import FEED_KEYS, FEEDS, struct_of
 from storelens.session import fresh_dir, materialize, side_by_side
+from storelens.sources.tables import read_landed
 from storelens.streaming.jobs import merge_first
 
 LEDGER = "feed STRING, file_id STRING, received BIGINT, inserted BIGINT, repeated BIGINT, conflicting BIGINT"
@@ -51,7 +52,7 @@ def run_load_pos_feeds(spark: SparkSession, base_dir: str, folder: str) -> None:
     of each key, and write the ledger of all deliveries beside them.  A second
     run over the same feeds changes nothing."""
     def load(name: str) -> DataFrame:
-        rows = feed(spark, base_dir, name)
+        rows = read_landed(spark, base_dir, name)
         apply_to_table(spark, f"{folder}/{name}", rows, merge_first(FEED_KEYS[name]), counts=False, grain="month")
         return delivery_ledger(rows, read_keyed(spark, f"{folder}/{name}", FEEDS[name]), name)
 

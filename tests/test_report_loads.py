@@ -2,16 +2,19 @@
 Stores, reports and survey answers are made up for the tests."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import ingest, reviews, sales, tenders
+from storelens.operators.audit import differing_rows
 from storelens.operators.drive_thru import drive_thru_sheets
 from storelens.operators.write import apply_to_table
-from storelens.plans import loads, streams
+from storelens.plans import loads, nightly, streams
 from storelens.plans.ingest import load_report_files
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_landed, read_table
 from storelens.streaming.jobs import merge_first
 
 from tests.frames import frame
@@ -66,11 +69,28 @@ def test_report_files_load_once_per_key(spark, tmp_path):
     assert all(c["inserted"] == 0 for c in again.values())
 
 
-def test_a_feed_without_a_declared_column_is_refused(spark, tmp_path, sf001):
-    whole = read_table(spark, sf001, "sales_day")
-    whole.drop("net_sales").write.parquet(str(tmp_path / "sales_day.parquet"))
-    with pytest.raises(ValueError, match="net_sales"):
-        read_table(spark, str(tmp_path), "sales_day")
+def test_a_file_without_a_declared_column_is_refused(spark, tmp_path, sf001):
+    folder = str(tmp_path / "sales_day.parquet")
+    whole = read_table(spark, sf001, "sales_day").coalesce(1)
+    whole.write.parquet(folder)
+    assert read_landed(spark, str(tmp_path), "sales_day").count() == whole.count()
+    before = set(os.listdir(folder))
+    whole.drop("net_sales").withColumn("refund", F.lit("1")).write.mode("append").parquet(folder)
+    new = next(f for f in os.listdir(folder) if f.endswith(".parquet") and f not in before)
+    with pytest.raises(ValueError, match=rf"{new} lacks declared columns: net_sales .*none.*, refund .*string") as refused:
+        nightly.run_load_pos_feeds(spark, str(tmp_path), str(tmp_path / "t"))
+    assert not any(f in str(refused.value) for f in before if f.endswith(".parquet"))
+
+
+def test_differences_are_found_by_group(spark):
+    rows = [(f"s{i % 3}", D(2024, 1 + i % 5, 1 + i // 15), i) for i in range(200)]
+    changed = [(*rows[7][:2], None), *rows[:7], *rows[8:150], ("new", D(2024, 1, 1), 1)]
+    ddl, key = "s string, d date, v int", ["s", "d"]
+    groups = {"store": F.col("s"), "month": F.trunc("d", "month")}
+    found = differing_rows(frame(spark, changed, ddl), frame(spark, rows, ddl), key, ["v"], groups).collect()
+    expected = {rows[7][:2]: (None, 7), ("new", D(2024, 1, 1)): (1, "absent")} | {r[:2]: ("absent", r[2]) for r in rows[150:]}
+    assert {(r.s, r.d): tuple(x.v if x else "absent" for x in (r.new, r.old)) for r in found} == expected
+    assert differing_rows(frame(spark, rows, ddl), frame(spark, rows[::-1], ddl), key, ["v"], groups).count() == 0
 
 
 def test_writers_insert_nothing_the_second_time(spark, tmp_path, sf001):
