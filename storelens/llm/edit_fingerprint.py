@@ -31,6 +31,7 @@ from storelens.session import materialize
 PLACES, SYMBOLS, SEED = 128, 15, 11
 STEPS = 1 << 16  # the walk's random table repeats after so many steps
 CHECK_EVERY = 64
+LONGEST_SLICE = 1 << 20
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 _random = np.random.default_rng(SEED)
@@ -41,15 +42,19 @@ SYMBOL_OF = _random.integers(1, SYMBOLS + 1, (PLACES, 256), np.uint8)
 @lru_cache(maxsize=None)
 def sampled_steps(power: int) -> dict[int, int]:
     """Steps below ``2 ** power`` at which a place of the fingerprint finds a
-    lower rank than at all its steps before, with that place."""
+    lower rank than at all its steps before, with that place.
+
+    Ranks are drawn in slices of at most ``LONGEST_SLICE`` steps, the same
+    ones for every power, so a very long text takes time but no more memory."""
     draw = np.random.default_rng(SEED)
-    lowest, found = [2.0] * PLACES, {}
-    for low in (0, *(1 << p for p in range(10, power))):  # the same numbers for every power
-        high = max(1 << 10, 2 * low)
-        for step, place, rank in zip(range(low, high), draw.integers(0, PLACES, high - low).tolist(),
-                                     draw.random(high - low).tolist()):
-            if rank < lowest[place]:
-                lowest[place], found[step] = rank, place
+    lowest, found, start = np.full(PLACES, 2.0), {}, 0
+    while start < 1 << power:
+        size = min(max(start, 1 << 10), LONGEST_SLICE)
+        places, ranks = draw.integers(0, PLACES, size, np.uint8), draw.random(size)
+        for at in np.flatnonzero(ranks < lowest[places]).tolist():  # few, once each place has met many steps
+            if ranks[at] < lowest[places[at]]:
+                lowest[places[at]], found[start + at] = ranks[at], int(places[at])
+        start += size
     return found
 
 

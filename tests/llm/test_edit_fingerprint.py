@@ -1,10 +1,12 @@
 """Likeness follows edits; every document meets the next one."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 
-from storelens.llm.edit_fingerprint import band_length, compare_with_edits, fingerprints, likeness, similar_documents
+from storelens.llm.edit_fingerprint import (PLACES, band_length, compare_with_edits, fingerprints, likeness, sampled_steps,
+                                             similar_documents)
 
 
 def some_text(draw, n):
@@ -26,6 +28,17 @@ def test_few_edits_keep_fingerprints_alike():
     assert min(near) > 0.7 > 0.4 > max(far)
 
 
+def test_steps_are_those_of_the_lowest_ranks():
+    for power in (10, 14, 21):
+        steps = sampled_steps(power)
+        assert steps == {step: place for step, place in sampled_steps(22).items() if step < 1 << power}
+        assert len(set(steps.values())) == PLACES
+    tracemalloc.start()
+    sampled_steps(26)  # for texts of four million characters
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_documents_meet_the_next(make_docs):
     draw = np.random.default_rng(10)
     texts = [some_text(draw, int(n)) for n in draw.integers(0, 800, 200)] + [None, "é\U0001f600ab"]
