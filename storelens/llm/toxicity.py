@@ -1,19 +1,21 @@
 """Toxicity scores from a small recurrent network.
 
 A bidirectional gated recurrent network reads windows of words and pools its
-states by attention.  A word enters as what its characters and the word
-itself say: how much more often its character n-grams, and the whole word,
-occur in toxic texts than in others.  One part of the labelled sample gives
-these rates, the other trains the network on them, so that the network learns
-how far they hold for texts it has not seen.  Training and scoring are plain
-numpy; texts are scored over all their overlapping windows, and the highest
-score counts.
+states by attention.  A word enters as a learned vector, the sum of one for
+the word and one for each of its character n-grams, and as how much more often
+its n-grams, and the word, occur in toxic texts than in others.  One part of
+the labelled sample gives these rates, the other trains vectors and network
+together, so that the network learns how far the rates hold for texts it has
+not seen.  Training and scoring are plain numpy; texts are scored over all
+their overlapping windows, and the highest score counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from storelens.llm.texts import utf8
 
 GRAMS = (3, 4, 5)
-FEATURES = len(GRAMS) + 1
-BUCKET_BITS = 18
+RATES, VECTOR = len(GRAMS) + 1, 8
+FEATURES = RATES + VECTOR
+BUCKET_BITS, VECTOR_BITS = 18, 15
 HIDDEN, WINDOW, STRIDE = 8, 64, 48
 PRIOR = 20  # documents' worth of doubt about every rate
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +35,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 _bytes = np.arange(256)
 #: Letters, digits and all characters beyond ASCII are parts of words.
 IN_WORD = (_bytes >= 128) | np.isin(_bytes, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyz", np.uint8))
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 LETTER_HASH = np.random.default_rng(5).integers(0, 2**64, (32, 256), np.uint64)
 
 
@@ -76,7 +80,7 @@ class Rates:
 
     @classmethod
     def learn(cls, texts: Sequence[bytes], toxic: np.ndarray) -> Rates:
-        seen = np.zeros((2, FEATURES, 1 << BUCKET_BITS), np.float32)
+        seen = np.zeros((2, RATES, 1 << BUCKET_BITS), np.float32)
         for text, label in zip(texts, toxic):
             for feature, places in enumerate(hashed_words([text])[0]):
                 own = np.unique(places)
@@ -85,17 +89,42 @@ class Rates:
         rate = (seen[1] + PRIOR * share) / (seen.sum(axis=0) + PRIOR)
         return cls(np.log(rate / share).astype(np.float32))
 
-    def of_words(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """A row of features for each word, and the number of words by text:
-        the most telling n-gram of each size, and the word."""
-        places, starts, counts = hashed_words(texts)
-        features = np.zeros((len(starts), FEATURES), np.float32)
+    def of_words(self, places: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
+        """A row for each hashed word: the most telling n-gram of each size,
+        and the word."""
+        features = np.zeros((len(starts), RATES), np.float32)
         if len(starts):
             for i, at in enumerate(places[:-1]):
                 told = np.where(at >= 0, self.tables[i].take(at), np.float32(-9))
                 features[:, i] = np.maximum.reduceat(told, starts - 1)
             features[:, -1] = self.tables[-1].take(places[-1])
-        return np.maximum(features, -3), counts
+        return np.maximum(features, -3)
+
+
+@dataclass
+class Spelling:
+    """The places of vectors from which those of hashed words are summed."""
+
+    word: np.ndarray  # one for each word
+    parts: np.ndarray  # those of all words' shortest n-grams
+    first: np.ndarray  # each word's first n-gram
+
+    @classmethod
+    def of(cls, places: list[np.ndarray], starts: np.ndarray) -> Spelling:
+        at = np.flatnonzero(places[0] >= 0)
+        shift = BUCKET_BITS - VECTOR_BITS
+        return cls(places[-1] >> shift, places[0][at] >> shift, np.searchsorted(at, starts - 1))
+
+    def sizes(self) -> np.ndarray:
+        """The number of n-grams of each word."""
+        return np.diff(np.r_[self.first, len(self.parts)])
+
+    def some(self, words: np.ndarray) -> Spelling:
+        """That of chosen words."""
+        size = self.sizes()[words]
+        first = np.cumsum(size) - size
+        return Spelling(self.word[words], self.parts[np.arange(size.sum()) + np.repeat(self.first[words] - first, size)],
+                        first)
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,7 +144,7 @@ def by_step(features: np.ndarray, first: np.ndarray, length: np.ndarray) -> tupl
     step = np.arange(WINDOW)[:, None]
     within = step < length
     if not len(features):
-        return np.zeros((WINDOW, len(first), FEATURES), np.float32), within
+        return np.zeros((WINDOW, len(first), features.shape[1]), np.float32), within
     return features[np.where(within, first + step, 0)] * within[..., None], within
 
 
@@ -123,6 +152,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def sum_by(place: np.ndarray, rows: np.ndarray, places: int) -> np.ndarray:
+    """Sums of the rows that share a place."""
+    return np.stack([np.bincount(place, column, places) for column in rows.T], axis=1).astype(rows.dtype)
+
+
 class Network:
     """Two gated recurrent layers, one for each direction, attention over
     their joined states, and a logistic output."""
@@ -133,6 +167,23 @@ class Network:
                   "attend": (2 * HIDDEN,), "output": (2 * HIDDEN,), "offset": (1,)}
         self.weights = {name: (draw.normal(0, 0.3, shape) * (name not in ("bias", "offset"))).astype(np.float32)
                         for name, shape in shapes.items()}
+        # Vectors start at zero, so what training has not met says nothing.
+        for name in ("word", "part"):
+            self.weights[name] = np.zeros((1 << VECTOR_BITS, VECTOR), np.float32)
+
+    def vectors(self, spelling: Spelling) -> np.ndarray:
+        """A learned vector for each word."""
+        own = self.weights["word"].take(spelling.word, axis=0)
+        if len(own):
+            own += np.add.reduceat(self.weights["part"].take(spelling.parts, axis=0), spelling.first)
+        return own
+
+    @staticmethod
+    def vector_gradients(to_vectors: np.ndarray, spelling: Spelling) -> dict[str, np.ndarray]:
+        """What the gradients of words' vectors make of those they are summed from."""
+        to_parts = np.repeat(to_vectors, spelling.sizes(), axis=0)
+        return {"word": sum_by(spelling.word, to_vectors, 1 << VECTOR_BITS),
+                "part": sum_by(spelling.parts, to_parts, 1 << VECTOR_BITS)}
 
     def _run(self, x: np.ndarray, direction: int, keep: list | None) -> np.ndarray:
         w, h = self.weights, np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -159,12 +210,14 @@ class Network:
             keep.update(runs=runs, states=states, weight=weight, pooled=pooled)
         return pooled @ w["output"] + w["offset"]
 
-    def gradients(self, x: np.ndarray, within: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross entropy over a batch of windows."""
+    def gradients(self, x: np.ndarray, within: np.ndarray, toxic: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Of the mean cross entropy over a batch of windows, by the network's
+        own weights and by what it is given."""
         w, kept = self.weights, {}
         error = (sigmoid(self.logits(x, within, kept)) - toxic)[:, None] / len(toxic)
         states, weight, pooled = kept["states"], kept["weight"], kept["pooled"]
-        grads = {name: np.zeros_like(value) for name, value in w.items()}
+        grads = {name: np.zeros_like(w[name]) for name in ("input", "state", "bias", "attend")}
+        to_x = np.zeros_like(x)
         grads["output"], grads["offset"] = (pooled * error).sum(axis=0), error.sum(axis=0)
         to_pooled = error * w["output"]
         to_attention = weight * ((states - pooled) * to_pooled).sum(axis=2)
@@ -179,19 +232,31 @@ class Network:
                 to_given = np.concatenate([*to_gates, to_new], axis=1)
                 to_own = np.concatenate([*to_gates, to_new * reset], axis=1)
                 grads["input"][d] += x[t].T @ to_given
+                to_x[t] += to_given @ w["input"][d].T
                 grads["bias"][d] += to_given.sum(axis=0)
                 grads["state"][d] += before.T @ to_own
                 to_h = to_h * update + to_own @ w["state"][d].T
-        return grads
-
-    def train(self, x: np.ndarray, within: np.ndarray, toxic: np.ndarray, steps: int = 400, batch: int = 256,
-              rate: float = 0.01, seed: int = 4) -> None:
-        """Adam on batches drawn at random."""
+        return grads, to_x
+
+    def train(self, rates: np.ndarray, spelling: Spelling, words: np.ndarray, within: np.ndarray, toxic: np.ndarray,
+              steps: int = 400, batch: int = 256, rate: float = 0.01, decay: float = 0.02,
+              seed: int = 4) -> None:
+        """Adam on batches of windows drawn at random.  ``words`` (step,
+        window) are places in ``rates`` and ``spelling``.  Vectors shrink by
+        ``decay`` at every step, so that only what many texts bear out stays."""
         draw = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in "12")
         for step in range(1, steps + 1):
             chosen = draw.integers(0, len(toxic), batch)
-            for name, grad in self.gradients(x[:, chosen], within[:, chosen], toxic[chosen]).items():
+            for name in ("word", "part"):
+                self.weights[name] *= 1 - decay
+            inside = within[:, chosen]
+            distinct, own = np.unique(words[:, chosen], return_inverse=True)
+            spelled = spelling.some(distinct)
+            given = np.concatenate([rates[distinct], self.vectors(spelled)], axis=1)
+            grads, to_x = self.gradients(given[own] * inside[..., None], inside, toxic[chosen])
+            to_vectors = sum_by(own[inside], to_x[inside][:, RATES:], len(distinct))
+            for name, grad in (grads | self.vector_gradients(to_vectors, spelled)).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * grad
                 square[name] = 0.99 * square[name] + 0.01 * grad * grad
                 change = (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
@@ -212,21 +277,27 @@ class ToxicityModel:
         texts, labels = texts[1::2], labels[1::2]
         if not len(labels):
             return cls(rates, network)
-        features, counts = map(np.concatenate, zip(*(rates.of_words(texts[i:i + 100]) for i in range(0, len(texts), 100))))
-        first, length, text = windows(counts)
-        telling = np.r_[features.sum(axis=1), np.zeros(WINDOW, np.float32)]
+        found = [WORD.findall(text.lower()) for text in texts]
+        known = {word: i for i, word in enumerate(dict.fromkeys(chain(*found)))}
+        places, starts, _ = hashed_words([b" ".join(known)])
+        told = rates.of_words(places, starts)
+        word = np.fromiter((known[w] for w in chain(*found)), np.int64)
+        first, length, text = windows(np.array(list(map(len, found))))
+        telling = np.r_[told.sum(axis=1)[word], np.zeros(WINDOW, np.float32)]
         worst = np.array([telling[a:a + n].max(initial=-9) for a, n in zip(first, length)])
         order = np.lexsort((-worst, text))
         top = np.flatnonzero(np.r_[True, text[order][1:] != text[order][:-1]])
         others = np.random.default_rng(6).integers(0, len(text), len(text) // 4)
         chosen = np.r_[order[top], others[labels[text[others]] == 0]]
-        x, within = by_step(features, first[chosen], length[chosen])
-        network.train(x, within, labels[text[chosen]])
+        words, within = by_step(word[:, None], first[chosen], length[chosen])
+        network.train(told, Spelling.of(places, starts), words[..., 0].astype(np.int64), within, labels[text[chosen]])
         return cls(rates, network)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The highest score of each text's windows."""
-        features, counts = self.rates.of_words(texts)
+        places, starts, counts = hashed_words(texts)
+        features = np.concatenate([self.rates.of_words(places, starts),
+                                   self.network.vectors(Spelling.of(places, starts))], axis=1)
         first, length, text = windows(counts)
         found = np.concatenate([
             self.network.logits(*by_step(features, first[i:i + 4096], length[i:i + 4096]))
