@@ -5,10 +5,11 @@ which lines may be repeats: a line seen once is in the second filter only by
 chance.  Only suspected repeats are sent through a shuffle, where the exact
 number of documents and the first of them are found.
 
-The filters have a fixed size.  Tasks send the places of the bits they would
-set, not whole filters, so what they send grows with the lines and not with
-the number of tasks.  With far more lines than bits the filter suspects more
-lines than need be, and the result stays the same.
+The filters' size follows from the number of lines, up to a bound on what each
+worker holds.  Tasks send the places of the bits they would set, not whole
+filters, so what they send grows with the lines and not with the number of
+tasks.  With far more lines than bits the filter suspects more lines than need
+be, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from storelens.llm.texts import utf8
 from storelens.session import materialize
 
 SHARD_BITS = 1 << 20
+BITS_PER_LINE = 8
 KEY_BYTES = 16
 
 
@@ -40,6 +42,15 @@ def bit_places(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.frombuffer(keys, "<u8").reshape(-1, 2) & np.uint64(bits - 1)
 
 
+def filter_size(docs: DataFrame, most: int) -> int:
+    """Bits of a filter for all lines of ``docs``: a power of two, one shard
+    at least and ``most`` at most."""
+    text = F.col("text").cast("string")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    lines = docs.select(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    return min(most, max(SHARD_BITS, 1 << (BITS_PER_LINE * lines - 1).bit_length()))
+
+
 def _document_keys(text: bytes) -> list[bytes]:
     return [key for key in dict.fromkeys(line_keys(text)) if key]
 
@@ -93,6 +104,7 @@ def seen_twice(docs: DataFrame, bits: int, chunk: int = 1_000_000) -> np.ndarray
 def repeated_lines(docs: DataFrame, min_docs: int, filter_bits: int) -> DataFrame:
     """The keys of lines found in at least ``min_docs`` documents, and the
     first of these."""
+    filter_bits = filter_size(docs, filter_bits)
     twice = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +124,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, filter_bits: int) -> DataFram
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
-                        filter_bits: int = 1 << 28, broadcast_keys: int = 1_000_000) -> DataFrame:
+                        filter_bits: int = 1 << 30, broadcast_keys: int = 1_000_000) -> DataFrame:
     """Drop every line of ``docs`` (``doc_id``, ``text``) that at least
     ``min_docs`` documents hold, wherever it stands; with ``keep_first``, the
     document of the smallest ``doc_id`` keeps its own.
@@ -123,7 +135,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     replaced (NULL becomes empty) and ``n_lines`` (before) and ``n_dropped``
     added; columns of these names are replaced, others stay as they are.
 
-    ``filter_bits`` (a power of two) sets the filter's size, which is what
+    ``filter_bits`` (a power of two) bounds the filter's size, which is what
     the driver and each worker hold.  Up to ``broadcast_keys`` repeated lines
     are sent to all workers; more are joined to their documents.
     """

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from storelens.llm.line_dedup import drop_repeated_lines
+from storelens.llm.line_dedup import BITS_PER_LINE, SHARD_BITS, drop_repeated_lines, filter_size
 
 
 def key(line):
@@ -51,3 +51,9 @@ def test_extra_columns_keep_their_values(make_docs, broadcast_keys):
     docs = make_docs(["same line\nand one more"] * 12).selectExpr("doc_id", "text", *(f"'{c}' as {c}" for c in extra))
     for row in drop_repeated_lines(docs, 10, broadcast_keys=broadcast_keys).collect():
         assert row.text == "" and [row[c] for c in extra] == extra
+
+
+def test_filter_grows_with_the_lines(make_docs):
+    docs = make_docs(["é\n" * (SHARD_BITS // 4), None, ""])
+    assert filter_size(docs, 1 << 30) == SHARD_BITS * BITS_PER_LINE // 2
+    assert filter_size(docs, SHARD_BITS) == filter_size(docs.limit(0), 1 << 30) == SHARD_BITS
