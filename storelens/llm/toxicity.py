@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -277,11 +276,12 @@ class ToxicityModel:
         texts, labels = texts[1::2], labels[1::2]
         if not len(labels):
             return cls(rates, network)
-        found = [WORD.findall(text.lower()) for text in texts]
-        known = {word: i for i, word in enumerate(dict.fromkeys(chain(*found)))}
+        known: dict[bytes, int] = {}
+        found = [np.array([known.setdefault(word, len(known)) for word in WORD.findall(text.lower())], np.int64)
+                 for text in texts]
         places, starts, _ = hashed_words([b" ".join(known)])
         told = rates.of_words(places, starts)
-        word = np.fromiter((known[w] for w in chain(*found)), np.int64)
+        word = np.concatenate(found)
         first, length, text = windows(np.array(list(map(len, found))))
         telling = np.r_[told.sum(axis=1)[word], np.zeros(WINDOW, np.float32)]
         worst = np.array([telling[a:a + n].max(initial=-9) for a, n in zip(first, length)])
