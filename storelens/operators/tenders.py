@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import rules
 from storelens.functions.columns import (tender_category, tender_dashboard_label,
                                          tender_summed_column, weekday_name)
-from storelens.operators.calendar import bounds, explode_days
+from storelens.operators.calendar import missing_dates
 from storelens.operators.dedup import keep_first
 from storelens.operators.sales import MONEY_SUM, sum0
 
@@ -68,10 +68,9 @@ def closed_day_rows(sales: DataFrame, report: DataFrame) -> DataFrame:
     last sales date on which no store has a row (``sales`` needs only
     ``pc_number`` and ``date``).  A day on which only some
     stores are missing is not filled."""
-    lo, hi = bounds(sales, "date")
-    dates = sales.select("date").distinct()
-    grid = (explode_days(sales.select("pc_number").distinct(), ["pc_number"], lo, hi)
-            .join(dates, "date", "left_anti"))
+    closed = missing_dates(sales).agg(F.collect_list("date")).scalar()  # the calendar bounds it
+    grid = (sales.select("pc_number").distinct().select("pc_number", closed.alias("closed"))
+            .select("pc_number", F.explode("closed").alias("date")))
     zero = {}
     for name, dtype in report.dtypes:
         if name in ("pc_number", "date"):
