@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import first_match, leading_pc, parse_plain_number, strip_ws
-from storelens.functions.rules import MATRIX_EXPORT_PREFIX, summary_prefixes
+from storelens.functions.rules import summary_prefixes
 from storelens.operators import ingest as ops
 from storelens.operators.audit import differing_rows, trace_values
 from storelens.operators.dedup import keep_first
 from storelens.operators.drive_thru import drive_thru_sheets
+from storelens.operators.grid import sheet_cells
 from storelens.operators.load import insert_ignore_reviews
 from storelens.operators.survey import survey_reviews, unread_mail
 from storelens.operators.write import apply_to_table, read_keyed, write_table
@@ -81,11 +82,8 @@ def ingest_matrix_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales, tender and labor rows of date-by-store matrix exports, in long
     form: those landed with the daily reports and those landed for backfill."""
     cells, manifest, stores = _inputs(spark, base_dir)
-    backfill = feed(spark, base_dir, "matrix_cells")
-    manifest = manifest.select("file_id", "file_name").union(
-        backfill.select("file_id", F.lit(MATRIX_EXPORT_PREFIX)).distinct())
-    cells = cells.union(backfill)
-    return ops.matrix_long(ops.matrix_export(cells, manifest, stores))
+    landed = sheet_cells(cells, ops.matrix_files(manifest), None)
+    return ops.matrix_long(ops.matrix_export(landed.union(feed(spark, base_dir, "matrix_cells")), None, stores))
 
 
 def ingest_survey_mail(spark: SparkSession, base_dir: str) -> DataFrame:

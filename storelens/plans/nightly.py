@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.rules import MATRIX_EXPORT_PREFIX
 from storelens.operators.dedup import keep_latest
 from storelens.operators.ingest import matrix_export
 from storelens.operators.write import apply_to_table, read_keyed
@@ -92,8 +91,7 @@ def preview_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store-days that the landed matrix exports would add to the loaded
     sales, change or leave alone."""
     cells = feed(spark, base_dir, "matrix_cells")
-    files = cells.select("file_id", F.lit(MATRIX_EXPORT_PREFIX).alias("file_name")).distinct()
-    exported = matrix_export(cells, files, feed(spark, base_dir, "store_master", ["pc_number"]))["sales_day"]
+    exported = matrix_export(cells, None, feed(spark, base_dir, "store_master", ["pc_number"]))["sales_day"]
     measures, key = measures_of("sales_day"), FEED_KEYS["sales_day"]
     sales = loaded(spark, base_dir, "sales_day", measures).fillna(0, measures)
     return compare_tables(keep_latest(exported, key, "file_id"), sales, key, measures, "net_sales")

@@ -105,6 +105,21 @@ def test_matrix_export(spark):
     assert len(lab) == 1 and lab[0].labor_position == "Crew" and lab[0].total_pay == Decimal("600.00")
 
 
+def test_matrix_export_shuffles_values_once(spark, capsys):
+    rows = [["", "03/01/2025"], ["", "100001 - 1 Oak St"], ["Non Cash Media 1, 4000061,Credit Card - Visa", "$900.00"]]
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        tenders = ingest.matrix_export(cells_of(spark, "m1", rows, "Sheet1"), manifest(spark, ("m1", "Matrix export 1.csv")),
+                                       dims(spark))["tender_lines"]
+        tenders.explain()
+    finally:
+        spark.conf.set(limit, before)
+    # Values on one side of a single join, dates and stores of columns on the other.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_fill_down_matches_sequential_fill(spark):
     values = ["", "A", "", "", "B", "", "", "", "", "", "C", "", ""]
     rows = [(i, v) for i, v in enumerate(values)]
