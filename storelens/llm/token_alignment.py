@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from base64 import b64decode
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -66,35 +67,63 @@ class TwoTokenizers:
         # by "|" after its last A and by ";" after its last B.
         self.written = [b"%d%c" % (i, sign) for tokens, signs in ((self.a_bytes, b",|"), (self.b_bytes, b",;"))
                         for i in range(len(tokens)) for sign in signs]
+        self.written_lengths = np.array(list(map(len, self.written)))
         self.a_words: dict[str, bytes] = {}
         self.b_words: dict[str, bytes | None] = {}  # None: changed by a tokenizer
         self.used, self.limit = 0, limit
 
     def learn(self, words: list[str]) -> None:
+        # Words that a space can follow are one text to A, cut again where each ends.
+        joined = [word for word in words if " " not in word and not word[-1:].isspace()]
+        ids = np.array(self.a.encode_ordinary("".join([" " + word for word in joined])), "<u4")
+        ends = np.cumsum([1 + len(word.encode()) for word in joined], dtype=np.int64)
+        borders = 4 * np.searchsorted(np.cumsum(self.a_lengths[ids]), ends, "right")
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(joined, borders.tolist()):
+            self.a_words[word], start = packed[start:end], end
         for word, b in zip(words, self.b.encode(words, num_threads=1)):
-            a = self.a.encode_ordinary(" " + word)
-            same = (" " + word).encode() == b"".join(map(self.b_bytes.__getitem__, b)) == b"".join(
-                map(self.a_bytes.__getitem__, a))
-            self.a_words[word] = array("I", a).tobytes()
+            if word not in self.a_words:
+                self.a_words[word] = array("I", self.a.encode_ordinary(" " + word)).tobytes()
+            same = (" " + word).encode() == b"".join(map(self.b_bytes.__getitem__, b))
             self.b_words[word] = array("I", b).tobytes() if same else None
             self.used += 200 + 10 * len(word)
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """The ids of a text after a space; none if it is empty or its bytes
-        are not those of its tokens."""
-        if not text:
-            return b"", b""
-        words = [text] if UNEVEN.search(text) else text.split(" ")
+    def encode_words(self, words: list[str]) -> tuple[list[bytes], list[bytes | None]]:
+        """The ids of different words, each after a space; None for B where it
+        changes the word."""
         a = list(map(self.a_words.get, words))
         if None in a:
             if self.used > self.limit:
                 self.a_words.clear()
                 self.b_words.clear()
                 self.used = 0
-            self.learn([word for word in dict.fromkeys(words) if word not in self.a_words])
-            a = map(self.a_words.__getitem__, words)
-        b = list(map(self.b_words.__getitem__, words))
-        return (b"", b"") if None in b else (b"".join(a), b"".join(b))
+            self.learn([word for word in words if word not in self.a_words])
+            a = list(map(self.a_words.__getitem__, words))
+        return a, list(map(self.b_words.__getitem__, words))
+
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """The ids of a text after a space; none if it is empty or its bytes
+        are not those of its tokens."""
+        words = split_words(text)
+        different = list(dict.fromkeys(words))
+        a, b = (dict(zip(different, ids)) for ids in self.encode_words(different))
+        if None in b.values():
+            return b"", b""
+        return b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words))
+
+
+def numbering() -> defaultdict[str, int]:
+    """Numbers new keys from 0 on, in the order in which they are looked up."""
+    numbers = defaultdict(int)
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def split_words(text: str | None) -> list[str]:
+    """The parts of a text that tokens never reach over, or all of it."""
+    if not text:
+        return []
+    return [text] if UNEVEN.search(text) else text.split(" ")
 
 
 @lru_cache(maxsize=1)
@@ -153,12 +182,20 @@ def written_order(a_shared: np.ndarray, b_shared: np.ndarray) -> tuple[np.ndarra
     return np.arange(len(a_shared)) + np.r_[0, b_ends][a_group], np.arange(len(b_shared)) + a_ends[b_group]
 
 
-def write_groups(words: TwoTokenizers, codes: np.ndarray, digest: bool, at_once: int = 1 << 16) -> str:
-    """The groups of one document as ``a1,a2|b1;a3|b2,b3``, or the SHA-256 of
-    that; empty without tokens."""
-    parts = (b"".join(map(words.written.__getitem__, codes[at:at + at_once].tolist()))
-             for at in range(0, len(codes), at_once))
-    if not len(codes):
+def write_words(words: TwoTokenizers, codes: np.ndarray, ends: np.ndarray, at_once: int = 1 << 16) -> list[bytes]:
+    """The groups of each word as ``a1,a2|b1;a3|b2,b3;``.  A word's codes reach
+    up to its end."""
+    written = b"".join(b"".join(map(words.written.__getitem__, codes[at:at + at_once].tolist()))
+                       for at in range(0, len(codes), at_once))
+    borders = np.r_[0, np.cumsum(words.written_lengths[codes])][np.r_[0, ends]].tolist()
+    return [written[start:end] for start, end in zip(borders, borders[1:])]
+
+
+def write_groups(written: list[bytes], places: np.ndarray, digest: bool, at_once: int = 1 << 16) -> str:
+    """The groups of one document, or the SHA-256 of them; empty without
+    tokens."""
+    parts = (b"".join(map(written.__getitem__, places[at:at + at_once].tolist())) for at in range(0, len(places), at_once))
+    if not len(places):
         return ""
     if not digest:
         return b"".join(parts)[:-1].decode()
@@ -170,28 +207,45 @@ def write_groups(words: TwoTokenizers, codes: np.ndarray, digest: bool, at_once:
     return found.hexdigest()
 
 
-def aligned_chunk(words: TwoTokenizers, doc_ids: list, encoded: list[tuple[bytes, bytes]], digest: bool,
+def aligned_chunk(words: TwoTokenizers, doc_ids: list, texts: list[np.ndarray], different: list[str], digest: bool,
                   chunk: int) -> pa.RecordBatch:
-    """Align some documents in one go.  All that is counted over the corpus
+    """Align some documents in one go.  ``texts`` are the places of their words
+    in ``different``.  Both tokenizers start anew with each word, so a word is
+    aligned once, however often it occurs.  All that is counted over the corpus
     goes by id pairs, numbered within the chunk; its first row lists them."""
-    a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in zip(*encoded))
-    a_counts, b_counts = (np.array([len(ids) // 4 for ids in side]) for side in zip(*encoded))
+    encoded = words.encode_words(different)
+    changed = np.array([ids is None for ids in encoded[1]], bool)
+    if changed.any():
+        texts = [places[:0] if changed[places].any() else places for places in texts]
+        encoded = tuple([b"" if skip else ids for ids, skip in zip(side, changed)] for side in encoded)
+    a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in encoded)
+    a_counts, b_counts = (np.array([len(ids) // 4 for ids in side], np.int64) for side in encoded)
     a_at, b_at, a_shared, b_shared = align(words.a_lengths[a], words.b_lengths[b])
-    document = np.repeat(np.arange(len(doc_ids)), a_counts)
-    link_document = document[a_at]
+    a_word = np.repeat(np.arange(len(different)), a_counts)
+    n_links, n_groups = (np.bincount(places, minlength=len(different)) for places in (a_word[a_at], a_word[a_shared]))
     pairs, number = np.unique(a[a_at] * len(words.b_lengths) + b[b_at], return_inverse=True)
-    held, times = np.unique(link_document * len(pairs) + number, return_counts=True)
+    number = number[np.argsort(a_word[a_at], kind="stable")]
+
+    # From words to documents: each occurrence of a word repeats its links.
+    word = np.concatenate(texts)
+    document = np.repeat(np.arange(len(texts)), [len(places) for places in texts])
+    repeated = n_links[word]
+    first_link = (np.cumsum(n_links) - n_links)[word] - (np.cumsum(repeated) - repeated)
+    link_pair = number[np.repeat(first_link, repeated) + np.arange(repeated.sum())]
+    held, times = np.unique(np.repeat(document * len(pairs), repeated) + link_pair, return_counts=True)
     held_document, held_pair = np.divmod(held, max(1, len(pairs)))
 
     codes = np.empty(len(a) + len(b), np.int64)
     a_place, b_place = written_order(a_shared, b_shared)
     codes[a_place] = 2 * a + a_shared
     codes[b_place] = 2 * (len(words.a_lengths) + b) + b_shared
-    ends = np.cumsum(a_counts + b_counts)
-    groups = [write_groups(words, codes[end - n:end], digest) for end, n in zip(ends, a_counts + b_counts)]
+    written = write_words(words, codes, np.cumsum(a_counts + b_counts))
+    groups = [write_groups(written, places, digest) for places in texts]
 
-    def for_each(places: np.ndarray) -> pa.Array:
-        return pa.array(np.bincount(places, minlength=len(doc_ids)))
+    def for_each(counts: np.ndarray) -> pa.Array:
+        sums = np.r_[0, np.cumsum(counts[word])]
+        borders = np.r_[0, np.cumsum([len(places) for places in texts])]
+        return pa.array(sums[borders[1:]] - sums[borders[:-1]])
 
     def lists(values: np.ndarray) -> pa.Array:
         borders = np.searchsorted(held_document, np.arange(len(doc_ids) + 1))
@@ -201,9 +255,9 @@ def aligned_chunk(words: TwoTokenizers, doc_ids: list, encoded: list[tuple[bytes
         return pa.array([values] + [None] * (len(doc_ids) - 1), pa.list_(pa.int64()))
 
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids, pa.int64()), pa.array(a_counts), pa.array(b_counts), for_each(document[a_shared]),
-         for_each(link_document), pa.array(groups), pa.array(np.full(len(doc_ids), chunk)), lists(held_pair), lists(times),
-         first(pairs), first(np.bincount(held_pair, minlength=len(pairs)))],
+        [pa.array(doc_ids, pa.int64()), *map(for_each, (a_counts, b_counts, n_groups, n_links)), pa.array(groups),
+         pa.array(np.full(len(doc_ids), chunk)), lists(held_pair), lists(times), first(pairs),
+         first(np.bincount(held_pair, minlength=len(pairs)))],
         ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "chunk", "pair_places", "pair_times", "pairs",
          "pair_documents"])
 
@@ -256,18 +310,24 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = two_tokenizers(*files)
-        chunk, waiting = TaskContext.get().partitionId() << 32, 0
-        doc_ids, encoded = [], []
+        chunk = TaskContext.get().partitionId() << 32
+
+        def aligned() -> pa.RecordBatch:
+            return aligned_chunk(words, doc_ids, texts, list(places), digest, chunk)
+
+        waiting, doc_ids, texts, places = 0, [], [], numbering()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                parts = split_words(text.as_py())
                 doc_ids.append(doc_id)
-                encoded.append(words.encode(text.as_py()))
-                waiting += sum(map(len, encoded[-1])) // 4
+                texts.append(np.fromiter(map(places.__getitem__, parts), np.int32, len(parts)))
+                # No text has more tokens of one kind than bytes.
+                waiting += text.as_buffer().size if parts else 0
                 if waiting >= chunk_tokens:
-                    yield aligned_chunk(words, doc_ids, encoded, digest, chunk)
-                    chunk, waiting, doc_ids, encoded = chunk + 1, 0, [], []
+                    yield aligned()
+                    chunk, waiting, doc_ids, texts, places = chunk + 1, 0, [], [], numbering()
         if doc_ids:
-            yield aligned_chunk(words, doc_ids, encoded, digest, chunk)
+            yield aligned()
 
     b_ids = _pieces(files[1])
     aligned = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, CHUNKED))

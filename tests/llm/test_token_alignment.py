@@ -7,7 +7,8 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from storelens.llm.token_alignment import align, align_tokens, cut_path, two_tokenizers
+from storelens.llm import token_alignment
+from storelens.llm.token_alignment import align, align_tokens, aligned_chunk, cut_path, two_tokenizers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["The cat sat on the mat, unbelievably.", "naïve café — 漢字かな 🙂🙂", "double  space \n and\ttab ", " led by a space", None, "",
@@ -92,6 +93,26 @@ def test_forgotten_words_are_encoded_again():
     assert len(words.a_words) == 1 and words.encode(text) == before
 
 
+def test_recurring_words_are_aligned_once(monkeypatch):
+    words = two_tokenizers(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(FOLDER, "piece_bpe_32k.model"))
+    aligned = []
+    monkeypatch.setattr(token_alignment, "align", lambda a, b: aligned.append(a.sum()) or align(a, b))
+    rows = aligned_chunk(words, [1, 2], [np.tile([0, 1], 50), np.array([1])], ["some", "words"], False, 0).to_pylist()
+    assert aligned == [len(" some words")]
+    assert [(r["n_a"], r["n_b"], r["n_links"], r["groups"]) for r in rows] == [
+        (n_a, n_b, n_links, groups) for n_a, n_b, _, n_links, groups, *_ in plainly(["some words " * 49 + "some words", "words"])]
+
+
+def test_words_encoded_together_equal_words_alone():
+    words = two_tokenizers(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(FOLDER, "piece_bpe_32k.model"))
+    different = list(dict.fromkeys(word for text in TEXTS if text for word in [*token_alignment.split_words(text), text]))
+    words.a_words.clear()
+    words.b_words.clear()
+    together = words.encode_words(different)[0]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in together] == [
+        words.a.encode_ordinary(" " + word) for word in different]
+
+
 def test_odd_rows(spark, odd_docs):
     found = align_tokens(odd_docs).collect()
     assert len(found) == odd_docs.count()
