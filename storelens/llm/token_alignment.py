@@ -9,6 +9,9 @@ at equal distances, searched by bisection, cut the path into pieces of equal
 work that need nothing from each other, however the texts are spread over them.
 Every piece emits its overlaps, and groups that cross a cut are joined again.
 
+Both tokenizers start anew with each word, so documents are read in chunks whose
+different words are aligned once; each document repeats what its words gave.
+
 How common an overlap is gets counted over the whole corpus.  A chunk of
 documents asks for the counts of the id pairs that it holds, once each, so the
 shuffled rows are far fewer than overlaps, and no pair is hot.

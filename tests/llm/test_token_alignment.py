@@ -99,8 +99,8 @@ def test_recurring_words_are_aligned_once(monkeypatch):
     monkeypatch.setattr(token_alignment, "align", lambda a, b: aligned.append(a.sum()) or align(a, b))
     rows = aligned_chunk(words, [1, 2], [np.tile([0, 1], 50), np.array([1])], ["some", "words"], False, 0).to_pylist()
     assert aligned == [len(" some words")]
-    assert [(r["n_a"], r["n_b"], r["n_links"], r["groups"]) for r in rows] == [
-        (n_a, n_b, n_links, groups) for n_a, n_b, _, n_links, groups, *_ in plainly(["some words " * 49 + "some words", "words"])]
+    expected = plainly(["some words " * 49 + "some words", "words"])
+    assert [(r["n_a"], r["n_b"], r["n_groups"], r["n_links"], r["groups"]) for r in rows] == [row[:5] for row in expected]
 
 
 def test_words_encoded_together_equal_words_alone():
